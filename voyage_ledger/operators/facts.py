@@ -146,11 +146,23 @@ def unsound_voyages(base: DataFrame) -> DataFrame:
     )
 
 
-def enrich_voyages(base: DataFrame) -> DataFrame:
-    """One wide row per sound voyage, ready for the leg split."""
+ENRICHED_COLUMNS = (
+    "voyage_id", "row_no", "charterer_id", "cargo_id", "load_port_id", "discharge_port_id", "ballast_port_id",
+    "gross_freight_usd", "ws_points", "flat_rate_usd_per_mt", "bunker_cost_usd", "bunker_grade",
+    "load_fees_usd", "load_canal_usd", "discharge_fees_usd", "discharge_canal_usd", "est_tce",
+)
+
+
+def _enriched(base: DataFrame) -> DataFrame:
+    """Sound voyages with the enriched money and ids, keeping every base
+    column the leg split needs."""
     zero = F.lit(0.0)
     return sound_voyages(base).select(
-        "voyage_id", "row_no", F.col("charterer_id").cast("int").alias("charterer_id"),
+        "voyage_id", "row_no", "n", "imo_number", "cp_date", "actual_load_date", "actual_discharge_date",
+        "laden_days", "ballast_days", "sts_transfer", "load_region",
+        F.col("lay.amount_usd").alias("amount_usd"), F.col("lay.net_hours").alias("net_hours"),
+        F.col("lay.nor_tendered").alias("nor_tendered"), F.col("lay.disputed").alias("disputed"),
+        F.col("charterer_id").cast("int").alias("charterer_id"),
         F.col("cargo_id").cast("int").alias("cargo_id"),
         "load_port_id", "discharge_port_id", "ballast_port_id",
         F.col("inv.gross_freight_usd").alias("gross_freight_usd"),
@@ -166,6 +178,11 @@ def enrich_voyages(base: DataFrame) -> DataFrame:
     )
 
 
+def enrich_voyages(base: DataFrame) -> DataFrame:
+    """One wide row per sound voyage, ready for the leg split."""
+    return _enriched(base).select(*ENRICHED_COLUMNS)
+
+
 LEG_COLUMNS = (
     "leg_id", "voyage_id", "leg_type", "imo_number", "charterer_id", "cargo_id", "origin_port_id",
     "destination_port_id", "start_date", "end_date", "leg_days", "sts_transfer", "disputed",
@@ -180,14 +197,7 @@ MONEY_COLUMNS = (
 def _legs_frame(base: DataFrame) -> DataFrame:
     """Sound voyages with a `legs` array: the laden leg, then the ballast leg,
     each with its ids, ports, dates, days and money."""
-    e = enrich_voyages(base).alias("e")
-    b = sound_voyages(base).select(
-        "voyage_id", "n", "imo_number", "cp_date", "actual_load_date", "actual_discharge_date",
-        "laden_days", "ballast_days", "sts_transfer", "load_region",
-        F.col("lay.amount_usd").alias("amount_usd"), F.col("lay.net_hours").alias("net_hours"),
-        F.col("lay.nor_tendered").alias("nor_tendered"), F.col("lay.disputed").alias("disputed"),
-    )
-    j = b.join(e, "voyage_id")
+    j = _enriched(base)
     total = F.col("laden_days") + F.col("ballast_days")
 
     def share(days: Column) -> Column:

@@ -57,6 +57,7 @@ def laytime_with_claims(staged_laytime: DataFrame, claims: DataFrame,
         F.col("amount_usd").alias("stated_amount_usd"),
         F.when(own, F.col("amount_usd")).otherwise(_imputed_amount(factor)).alias("amount_usd"),
         (~own).alias("imputed"),
+        "claimed_usd", "agreed_usd", "claim_status",
     )
 
 
@@ -130,21 +131,17 @@ def _voyage_keys(staged_voyages: DataFrame) -> DataFrame:
 
 
 def _pair_score(weights: Mapping[str, int], tolerance: float) -> Column:
-    p, v = F.col("p"), F.col("v")
-
     def same(name: str) -> Column:
-        return F.coalesce(p[name] == v[name], F.lit(False))
+        return F.coalesce(F.col(f"p_{name}") == F.col(f"v_{name}"), F.lit(False))
 
-    qty_ok = (
-        p["qty"].isNotNull() & v["qty"].isNotNull() & (v["qty"] > 0)
-        & (F.abs(p["qty"] - v["qty"]) / v["qty"] <= F.lit(tolerance))
-    )
+    pq, vq = F.col("p_qty"), F.col("v_qty")
+    qty_ok = pq.isNotNull() & vq.isNotNull() & (vq > 0) & (F.abs(pq - vq) / vq <= F.lit(tolerance))
     terms = [
         (same("charterer"), weights["charterer"]),
         (F.lit(True), weights["vessel"]),
         (same("load_port"), weights["load_port"]),
         (same("discharge_port"), weights["discharge_port"]),
-        (p["grade"].isNotNull() & same("grade"), weights["grade"]),
+        (F.col("p_grade").isNotNull() & same("grade"), weights["grade"]),
         (F.coalesce(qty_ok, F.lit(False)), weights["quantity"]),
     ]
     total = F.lit(0)
@@ -174,18 +171,17 @@ def score_candidates(attached_positions: DataFrame, staged_voyages: DataFrame,
     """Pairs of an unreferenced position and a same-vessel voyage scoring at
     least `min_score`, with the score (workbook, row_no, voyage_id, score)."""
     pos = _position_keys(attached_positions)
+    pos = pos.select(*[F.col(c).alias(f"p_{c}") for c in pos.columns])
     voy = _voyage_keys(staged_voyages)
+    voy = voy.select(*[F.col(c).alias(f"v_{c}") for c in voy.columns])
     pairs = None
     for keys in _blocking_key_sets(weights, min_score):
-        cols = ("vessel",) + keys
-        cond = [F.col("p")[c] == F.col("v")[c] for c in cols]
-        block = pos.alias("p").join(voy.alias("v"), cond).select(F.struct("p.*").alias("p"), F.struct("v.*").alias("v"))
+        cond = [F.col(f"p_{c}") == F.col(f"v_{c}") for c in ("vessel",) + keys]
+        block = pos.join(voy, cond)
         pairs = block if pairs is None else pairs.unionByName(block)
-    if pairs is None:
-        return pos.sparkSession.createDataFrame([], "workbook string, row_no long, voyage_id string, score int")
     scored = pairs.select(
-        F.col("p.workbook").alias("workbook"), F.col("p.row_no").alias("row_no"),
-        F.col("v.voyage_id").alias("voyage_id"), _pair_score(weights, tolerance).alias("score"),
+        F.col("p_workbook").alias("workbook"), F.col("p_row_no").alias("row_no"),
+        F.col("v_voyage_id").alias("voyage_id"), _pair_score(weights, tolerance).alias("score"),
     ).dropDuplicates(["workbook", "row_no", "voyage_id"])
     return scored.filter(F.col("score") >= min_score)
 

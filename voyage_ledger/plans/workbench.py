@@ -9,18 +9,48 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voyage_ledger.operators import cleaning, dimensions, facts, linkage, staging
+from voyage_ledger.session import ensure_checkpoint_dir
 from voyage_ledger.sources.tables import RawTables
 
 
 class Workbench:
+    """Tables that several steps read (linked positions, dimensions, the
+    per-voyage base and P&L) are kept once computed, according to `keep`:
+
+    - "checkpoint" (default): written to the session's shared checkpoint
+      folder, which cuts the lineage, so later plans start from a small leaf
+      and a lost executor costs no recomputation of the steps before;
+    - "persist": cached in memory, spilling to disk, recomputed from lineage
+      if an executor holding them is lost;
+    - "none": every plan is built from the raw tables.
+    """
+
     def __init__(self, spark: SparkSession, source_dir: str | None = None, fmt: str = "parquet",
-                 raw: RawTables | None = None):
+                 raw: RawTables | None = None, keep: str = "checkpoint"):
         self.spark = spark
         self.raw = raw or RawTables(spark, source_dir, fmt)
+        self.keep = keep
+        self._kept: list[DataFrame] = []
+        if keep == "checkpoint":
+            ensure_checkpoint_dir(spark)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if self.keep == "checkpoint":
+            return df.checkpoint(eager=True)
+        if self.keep == "persist":
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._kept.append(df)
+        return df
+
+    def release(self) -> None:
+        """Drop every table this workbench kept."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
 
     # -- staging -------------------------------------------------------------
     @cached_property
@@ -53,7 +83,7 @@ class Workbench:
 
     @cached_property
     def stage_open_positions(self) -> DataFrame:
-        return staging.stage_open_positions(self.raw["tracker_rows"])
+        return self._keep(staging.stage_open_positions(self.raw["tracker_rows"]))
 
     @cached_property
     def stage_demurrage_claims(self) -> DataFrame:
@@ -74,7 +104,7 @@ class Workbench:
 
     @cached_property
     def latest_claim(self) -> DataFrame:
-        return linkage.latest_claim(self.stage_demurrage_claims)
+        return self._keep(linkage.latest_claim(self.stage_demurrage_claims))
 
     @cached_property
     def laytime_with_claims(self) -> DataFrame:
@@ -86,16 +116,16 @@ class Workbench:
 
     @cached_property
     def attach_imo(self) -> DataFrame:
-        return linkage.attach_imo(self.stage_open_positions, self.stage_vessels)
+        return self._keep(linkage.attach_imo(self.stage_open_positions, self.stage_vessels))
 
     @cached_property
     def link_positions(self) -> DataFrame:
-        return linkage.link_positions(self.attach_imo, self.stage_voyages)
+        return self._keep(linkage.link_positions(self.attach_imo, self.stage_voyages))
 
     @cached_property
     def backfill_positions(self) -> DataFrame:
-        return linkage.backfill_positions(self.attach_imo, self.link_positions, self.stage_voyages,
-                                          self.stage_invoices)
+        return self._keep(linkage.backfill_positions(self.attach_imo, self.link_positions, self.stage_voyages,
+                                          self.stage_invoices))
 
     @cached_property
     def estimated_tce(self) -> DataFrame:
@@ -104,20 +134,20 @@ class Workbench:
     # -- dimensions ----------------------------------------------------------
     @cached_property
     def dim_port(self) -> DataFrame:
-        return dimensions.dim_port(self.stage_voyages, self.stage_bunker_stems, self.stage_port_costs,
-                                   self.backfill_positions)
+        return self._keep(dimensions.dim_port(self.stage_voyages, self.stage_bunker_stems, self.stage_port_costs,
+                                   self.backfill_positions))
 
     @cached_property
     def dim_vessel(self) -> DataFrame:
-        return dimensions.dim_vessel(self.stage_vessels)
+        return self._keep(dimensions.dim_vessel(self.stage_vessels))
 
     @cached_property
     def dim_charterer(self) -> DataFrame:
-        return dimensions.dim_charterer(self.stage_voyages)
+        return self._keep(dimensions.dim_charterer(self.stage_voyages))
 
     @cached_property
     def dim_cargo(self) -> DataFrame:
-        return dimensions.dim_cargo(self.stage_voyages)
+        return self._keep(dimensions.dim_cargo(self.stage_voyages))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -139,11 +169,11 @@ class Workbench:
 
     @cached_property
     def voyage_base(self) -> DataFrame:
-        return facts.voyage_base(
+        return self._keep(facts.voyage_base(
             self.stage_voyages, self.stage_invoices, self.laytime_with_claims, self.bunker_per_voyage,
             self.stage_port_costs, self.usd_port_lines, self.estimated_tce, self.dim_charterer,
             self.dim_cargo, self.resolve_port_keys,
-        )
+        ))
 
     @cached_property
     def enrich_voyages(self) -> DataFrame:
@@ -163,7 +193,7 @@ class Workbench:
 
     @cached_property
     def voyage_pnl_full(self) -> DataFrame:
-        return facts.voyage_pnl_full(self.voyage_base, self.dim_vessel)
+        return self._keep(facts.voyage_pnl_full(self.voyage_base, self.dim_vessel))
 
     @cached_property
     def voyage_pnl(self) -> DataFrame:
@@ -171,8 +201,8 @@ class Workbench:
 
     @cached_property
     def voyage_star_full(self) -> DataFrame:
-        return facts.voyage_star_full(self.voyage_pnl_full, self.dim_vessel, self.dim_cargo,
-                                      self.dim_charterer, self.dim_port)
+        return self._keep(facts.voyage_star_full(self.voyage_pnl_full, self.dim_vessel, self.dim_cargo,
+                                      self.dim_charterer, self.dim_port))
 
     @cached_property
     def voyage_star(self) -> DataFrame:
