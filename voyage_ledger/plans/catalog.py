@@ -432,3 +432,37 @@ def charterer_scorecard(spark, source_dir):
 def vessel_utilization(spark, source_dir):
     wb = _wb(spark, source_dir)
     return analytics.vessel_utilization(wb.voyage_legs, wb.stage_voyages)
+
+
+# -- jobs ----------------------------------------------------------------------
+
+def _job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    import hashlib
+
+    from voyage_ledger.session import work_dir
+
+    return work_dir(spark, f"{job}/{hashlib.sha1(source_dir.encode()).hexdigest()[:12]}")
+
+
+def clean_all(spark, source_dir):
+    from voyage_ledger.plans import jobs
+
+    return jobs.clean_all(spark, source_dir, _job_dir(spark, "cleaned", source_dir))
+
+
+def build_mart(spark, source_dir):
+    from voyage_ledger.plans import jobs
+
+    return jobs.build_mart(spark, source_dir, _job_dir(spark, "mart", source_dir), version="current-build")
+
+
+def quality_gates(spark, source_dir):
+    from voyage_ledger.plans import jobs
+
+    return jobs.quality_gates(spark, source_dir, _job_dir(spark, "checks", source_dir))
+
+
+def voyage_reports(spark, source_dir):
+    from voyage_ledger.plans import jobs
+
+    return jobs.voyage_reports(spark, source_dir, _job_dir(spark, "reports", source_dir))

@@ -59,6 +59,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for a job's own outputs under the shared checkpoint folder."""
-    base = spark.conf.get(CHECKPOINT_CONF, None) or ensure_checkpoint_dir(spark)
-    base = spark.conf.get(CHECKPOINT_CONF, None) or base
-    return f"{base.rstrip('/')}/{name}"
+    ensure_checkpoint_dir(spark)
+    base = spark.conf.get(CHECKPOINT_CONF)
+    return f"{base.rstrip('/')}/voyage-ledger/{name}"
