@@ -466,3 +466,29 @@ def voyage_reports(spark, source_dir):
     from voyage_ledger.plans import jobs
 
     return jobs.voyage_reports(spark, source_dir, _job_dir(spark, "reports", source_dir))
+
+
+# -- streaming -----------------------------------------------------------------
+
+def broker_feed_stream(spark, source_dir):
+    from voyage_ledger.streaming.broker_feed import broker_feed_stream as run
+    from voyage_ledger.streaming.common import table_source
+
+    path, glob = table_source(source_dir, "broker_feed")
+    return run(spark, path, _job_dir(spark, "broker-stream", source_dir), glob=glob)
+
+
+def port_costs_stream(spark, source_dir):
+    from voyage_ledger.streaming.common import table_source
+    from voyage_ledger.streaming.port_costs import port_costs_stream as run
+
+    path, glob = table_source(source_dir, "port_costs")
+    return run(spark, path, _job_dir(spark, "port-cost-stream", source_dir), glob=glob)
+
+
+def claims_stream_latest(spark, source_dir):
+    from voyage_ledger.streaming.claims import claims_stream_latest as run
+    from voyage_ledger.streaming.common import table_source
+
+    path, glob = table_source(source_dir, "tracker_rows")
+    return run(spark, path, _job_dir(spark, "claims-stream", source_dir), glob=glob)
