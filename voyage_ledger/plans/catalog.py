@@ -492,3 +492,19 @@ def claims_stream_latest(spark, source_dir):
 
     path, glob = table_source(source_dir, "tracker_rows")
     return run(spark, path, _job_dir(spark, "claims-stream", source_dir), glob=glob)
+
+
+# -- models --------------------------------------------------------------------
+
+def dispute_risk_model(spark, source_dir):
+    from voyage_ledger.operators import models
+
+    wb = _wb(spark, source_dir)
+    return models.dispute_risk_model(wb.stage_laytime, wb.stage_voyages)
+
+
+def tce_estimate_model(spark, source_dir):
+    from voyage_ledger.operators import models
+
+    wb = _wb(spark, source_dir)
+    return models.tce_estimate_model(wb.stage_voyages, wb.stage_invoices, wb.voyage_pnl)
