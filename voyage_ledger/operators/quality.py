@@ -152,21 +152,32 @@ def check_constraints(tables: Mapping[str, DataFrame],
                       rules: list[tuple[str, str, str]] | None = None) -> DataFrame:
     """Primary-key, unique and not-null violations.  `rules` lists
     (table, rule, column); by default the mart's own rules.  Every row whose
-    key occurs more than once counts, as does every NULL key."""
+    key occurs more than once counts, as does every NULL key.
+
+    Each (table, column) is counted once per key value and both rules are
+    read off that count; the per-column results are unioned, so the whole
+    check is one job."""
     rules = rules or MART_RULES
-    spark = next(iter(tables.values())).sparkSession
-    parts = []
+    columns: dict[tuple[str, str], list[str]] = {}
     for table, rule, column in rules:
-        df = tables[table]
-        if rule == "not_null":
-            v = _count(df, F.col(column).isNull())
-        else:
-            dups = df.groupBy(column).agg(F.count(F.lit(1)).alias("n")).filter(
-                F.col(column).isNotNull() & (F.col("n") > 1))
-            v = F.coalesce(dups.select(F.sum("n")).scalar(), F.lit(0)).cast("long")
-        parts.append(F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                              F.lit(column).alias("column_name"), v.alias("violations"), (v == 0).alias("passed")))
-    return spark.range(1).select(F.inline(F.array(*parts)))
+        columns.setdefault((table, column), []).append(rule)
+    parts = []
+    for (table, column), kinds in columns.items():
+        counts = tables[table].groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        stats = counts.agg(
+            F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),
+            F.coalesce(F.sum(F.when(F.col(column).isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0))
+            .cast("long").alias("dups"),
+        )
+        for rule in kinds:
+            v = F.col("nulls") if rule == "not_null" else F.col("dups")
+            parts.append(stats.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                                      F.lit(column).alias("column_name"), v.alias("violations"),
+                                      (v == 0).alias("passed")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 MART_RULES = [
