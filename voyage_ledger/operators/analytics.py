@@ -413,3 +413,76 @@ def vessel_utilization(legs: DataFrame, staged_voyages: DataFrame) -> DataFrame:
     tot = F.col("laden_days") + F.col("ballast_days")
     return g.select("imo_number", F.col("year").cast("int").alias("year"), "voyages", "laden_days", "ballast_days",
                     F.when(tot != 0, F.col("laden_days") / tot).alias("laden_share"))
+
+
+# Reference SQL (DuckDB, raw tables as views) for the invoice freight recomputation.
+FREIGHT_ARITHMETIC_CHECK_SQL = r"""
+WITH p AS (
+  SELECT trim(invoice_id, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS invoice_id,
+         CASE WHEN (worldscale_points IS NULL OR lower(trim(worldscale_points, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'na', 'n/a', 'null', 'none')) THEN NULL WHEN regexp_full_match(trim(replace(worldscale_points, ',', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(replace(worldscale_points, ',', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DOUBLE) END AS ws,
+         CASE WHEN (flat_rate_usd_per_mt IS NULL OR lower(trim(flat_rate_usd_per_mt, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'na', 'n/a', 'null', 'none')) THEN NULL WHEN regexp_full_match(trim(replace(flat_rate_usd_per_mt, ',', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(replace(flat_rate_usd_per_mt, ',', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DOUBLE) END AS flat,
+         CASE WHEN (cargo_qty_mt IS NULL OR lower(trim(cargo_qty_mt, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'na', 'n/a', 'null', 'none')) THEN NULL WHEN regexp_full_match(trim(replace(cargo_qty_mt, ',', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(replace(cargo_qty_mt, ',', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DOUBLE) END AS qty,
+         CASE WHEN (overage_qty_mt IS NULL OR lower(trim(overage_qty_mt, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'na', 'n/a', 'null', 'none')) THEN NULL WHEN regexp_full_match(trim(replace(overage_qty_mt, ',', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(replace(overage_qty_mt, ',', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DOUBLE) END AS ovg,
+         CASE WHEN (gross_freight_usd IS NULL OR lower(trim(gross_freight_usd, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'na', 'n/a', 'null', 'none')) THEN NULL WHEN regexp_full_match(trim(replace(gross_freight_usd, ',', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(replace(gross_freight_usd, ',', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DOUBLE) END AS gross
+  FROM freight_invoices
+), e AS (
+  SELECT invoice_id, ws / 100 * flat * (qty + coalesce(ovg, 0)) AS expected_usd, gross AS gross_usd
+  FROM p WHERE ws IS NOT NULL AND flat IS NOT NULL AND qty IS NOT NULL AND gross IS NOT NULL
+)
+SELECT invoice_id, expected_usd, gross_usd, gross_usd - expected_usd AS diff_usd,
+       abs(gross_usd - expected_usd) > 1.0 AS flagged
+FROM e
+"""
+
+
+# Reference SQL (DuckDB, raw tables as views) for the twenty busiest ports.
+TOP_PORTS_BY_CALLS_SQL = r"""
+WITH p AS (
+  SELECT CASE WHEN (port IS NULL OR lower(trim(port, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'na', 'n/a', 'null', 'none')) THEN 'STS' ELSE trim(port, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS port FROM port_costs
+), c AS (
+  SELECT port, CAST(count(*) AS BIGINT) AS calls FROM p GROUP BY port
+)
+SELECT port, calls, calls / (SELECT count(*) FROM p) AS share
+FROM c ORDER BY calls DESC, port ASC LIMIT 20
+"""
+
+
+# Reference SQL (DuckDB, raw tables as views) for loading within, before or after the laycan.
+LAYCAN_COMPLIANCE_SQL = r"""
+WITH v AS (
+  SELECT trim(charterer, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS charterer,
+         CASE WHEN regexp_full_match(substr(trim(actual_load_date, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(substr(trim(actual_load_date, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), 1, 10) AS DATE) END AS ld,
+         CASE WHEN regexp_full_match(substr(trim(laycan_start, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(substr(trim(laycan_start, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), 1, 10) AS DATE) END AS ls,
+         CASE WHEN regexp_full_match(substr(trim(laycan_end, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(substr(trim(laycan_end, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), 1, 10) AS DATE) END AS le
+  FROM voyages
+)
+SELECT charterer,
+       CAST(count(*) AS BIGINT) AS voyages,
+       CAST(count_if(ld >= ls AND ld <= le) AS BIGINT) AS within,
+       CAST(count_if(ld < ls) AS BIGINT) AS early,
+       CAST(count_if(ld > le) AS BIGINT) AS late,
+       count_if(ld >= ls AND ld <= le) / count(*) AS share_within
+FROM v WHERE ld IS NOT NULL AND ls IS NOT NULL AND le IS NOT NULL
+GROUP BY charterer
+"""
+
+
+# Reference SQL (DuckDB, raw tables as views) for bunker volume and price by port, grade and month.
+BUNKER_PRICE_BY_PORT_MONTH_SQL = r"""
+WITH s AS (
+  SELECT trim(bunker_port, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS bunker_port,
+         CASE WHEN (grade IS NULL OR lower(trim(grade, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'na', 'n/a', 'null', 'none')) THEN NULL ELSE trim(grade, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) END AS grade,
+         CASE WHEN regexp_full_match(substr(trim(stem_date, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(substr(trim(stem_date, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), 1, 10) AS DATE) END AS d,
+         CASE WHEN (quantity_mt IS NULL OR lower(trim(quantity_mt, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'na', 'n/a', 'null', 'none')) THEN NULL WHEN regexp_full_match(trim(replace(quantity_mt, ',', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(replace(quantity_mt, ',', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DOUBLE) END AS q,
+         CASE WHEN (total_cost_usd IS NULL OR lower(trim(total_cost_usd, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'na', 'n/a', 'null', 'none')) THEN NULL WHEN regexp_full_match(trim(replace(total_cost_usd, ',', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(replace(total_cost_usd, ',', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DOUBLE) END AS c
+  FROM bunker_stems
+)
+SELECT bunker_port, grade, strftime(d, '%Y-%m') AS month,
+       CAST(count(*) AS BIGINT) AS stems,
+       sum(coalesce(q, 0)) AS quantity_mt,
+       CASE WHEN sum(CASE WHEN q IS NOT NULL AND c IS NOT NULL THEN q END) <> 0
+            THEN sum(CASE WHEN q IS NOT NULL AND c IS NOT NULL THEN c END)
+                 / sum(CASE WHEN q IS NOT NULL AND c IS NOT NULL THEN q END) END AS avg_price_usd_per_mt
+FROM s WHERE d IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -83,3 +83,12 @@ def normalize_vessel_names(staged_positions: DataFrame) -> DataFrame:
         staged_positions.select("vessel_raw").filter(F.col("vessel_raw").isNotNull()).distinct()
         .select("vessel_raw", canonical_vessel_name("vessel_raw").alias("vessel"))
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for the cleaned port-cost export.
+CLEAN_PORTS_SQL = r"""
+SELECT port_call_id, voyage_id,
+       CASE WHEN (port IS NULL OR lower(trim(port, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'na', 'n/a', 'null', 'none')) THEN 'STS' ELSE port END AS port,
+       port_type, call_date, agency_fee, pilotage, towage, port_dues, mooring, canal_transit, currency
+FROM port_costs
+"""

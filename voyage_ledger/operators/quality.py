@@ -249,3 +249,13 @@ def check_metric(spark: SparkSession, name: str, value: Column | DataFrame, expe
         F.lit(name).alias("check"), v.cast("string").alias("observed"), exp.alias("expected"),
         passed.alias("passed"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for voyages with several invoices or statements.
+CHECK_ONE_PER_VOYAGE_SQL = r"""
+SELECT 'freight_invoices' AS source, trim(voyage_id, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS voyage_id, CAST(count(*) AS BIGINT) AS rows
+FROM freight_invoices GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'laytime_statements' AS source, trim(voyage_id, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS voyage_id, CAST(count(*) AS BIGINT) AS rows
+FROM laytime_statements GROUP BY 2 HAVING count(*) > 1
+"""

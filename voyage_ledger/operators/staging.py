@@ -180,3 +180,13 @@ def stage_bunker_budget(tracker_rows: DataFrame) -> DataFrame:
         *[parse_number(c).alias(c) for c in
           ("budget_mt", "budget_usd_per_mt", "actual_mt", "actual_usd_per_mt", "variance_usd")],
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for the typed flat-rate list.
+STAGE_FLAT_RATES_SQL = r"""
+SELECT trim(load_port, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS load_port,
+       trim(discharge_port, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS discharge_port,
+       trim(month, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS month,
+       CASE WHEN (flat_rate_usd_per_mt IS NULL OR lower(trim(flat_rate_usd_per_mt, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) IN ('', 'na', 'n/a', 'null', 'none')) THEN NULL WHEN regexp_full_match(trim(replace(flat_rate_usd_per_mt, ',', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(trim(replace(flat_rate_usd_per_mt, ',', ''), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DOUBLE) END AS flat_rate_usd_per_mt
+FROM flat_rates
+"""
