@@ -19,16 +19,17 @@ def read_export_csv(spark: SparkSession, path: str, schema: T.StructType, multi_
     the file lacks is filled with the 1-based position of the row in its
     file, taken from the scan before any shuffle.
     """
-    text_fields = [f for f in schema.fields if f.name != "row_no"]
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in text_fields])
-    df = (
-        spark.read.schema(text_schema)
-        .option("header", True).option("escape", '"').option("multiLine", multi_line)
-        .option("enforceSchema", False).option("mode", "PERMISSIVE")
-        .csv(path)
-        .select("*", F.col("_metadata.file_path").alias("_file"))
+    # Without a schema and without inference every column arrives as text;
+    # columns are then taken by header name, so their order in the file does
+    # not matter and a declared column the export lacks is NULL.
+    raw = (
+        spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+        .option("mode", "PERMISSIVE").csv(path)
     )
-    if "row_no" in schema.fieldNames():
+    present = set(raw.columns)
+    df = raw.select(*[F.col(f"`{f.name}`") if f.name in present else F.lit(None).cast("string").alias(f.name)
+                      for f in schema.fields if f.name != "row_no" or "row_no" in present])
+    if "row_no" in schema.fieldNames() and "row_no" not in present:
         from voyage_ledger.operators.sequence import dense_number
 
         df = df.withColumn("_pos", F.monotonically_increasing_id())
