@@ -449,6 +449,18 @@ star AS (
   JOIN dp lp ON l.origin_port_id = lp.port_id
   JOIN dp dpp ON l.destination_port_id = dpp.port_id
 ),
+dd AS (
+  SELECT date_key, CAST(year(date_key) AS INTEGER) AS year, CAST(quarter(date_key) AS INTEGER) AS quarter,
+         CAST(month(date_key) AS INTEGER) AS month, CAST(day(date_key) AS INTEGER) AS day
+  FROM (SELECT DISTINCT d AS date_key FROM (
+          SELECT unnest([cp_date, laycan_start, laycan_end, actual_load_date, actual_discharge_date,
+                         actual_load_date - CAST(trunc(ballast_days) AS INTEGER)]) AS d FROM sv
+          UNION ALL SELECT unnest([invoice_date, payment_date]) FROM si
+          UNION ALL SELECT stem_date FROM sbs
+          UNION ALL SELECT call_date FROM spc
+          UNION ALL SELECT unnest([CAST(nor_tendered AS DATE), CAST(commencement AS DATE)]) FROM sl
+        ) WHERE d IS NOT NULL)
+),
 sel AS (
   SELECT * FROM star
   WHERE cp_date BETWEEN DATE '2022-01-01' AND DATE '2024-12-31' AND tce_usd BETWEEN -100000 AND 300000
@@ -572,6 +584,229 @@ VESSEL_UTILIZATION_SQL = _q(
     "(sum(CASE WHEN l.leg_type = 'Laden' THEN l.leg_days ELSE 0 END) + sum(CASE WHEN l.leg_type = 'Ballast' THEN l.leg_days ELSE 0 END)) END AS laden_share "
     "FROM vl l JOIN sv v ON l.base_id = v.voyage_id GROUP BY 1, 2")
 
+_KEYS = "['message_id', 'received_at', 'from', 'subject', 'body']"
+_MSG = (
+    "SELECT feed_file, CAST(line_no AS BIGINT) AS line_no, json_extract_string(line, '$.message_id') AS message_id, "
+    "json_extract_string(line, '$.received_at') AS received_at, json_extract_string(line, '$.\"from\"') AS from_addr, "
+    "json_extract_string(line, '$.subject') AS subject, json_extract_string(line, '$.body') AS body "
+    f"FROM broker_feed WHERE {_t('line')} <> '' AND json_valid(line) AND json_type(line) = 'OBJECT' "
+    f"AND len(list_filter({_KEYS}, lambda k: NOT list_contains(json_keys(line), k))) = 0"
+)
+READ_BROKER_MESSAGES_SQL = _MSG
+BROKER_FEED_STREAM_SQL = _MSG
+PORT_COSTS_STREAM_SQL = PORT_COSTS_PER_VOYAGE_SQL
+CLAIMS_STREAM_LATEST_SQL = LATEST_CLAIM_SQL
+UPSERT_VOYAGE_LEGS_SQL = _q(
+    "SELECT voyage_id, allocated_freight_usd, bunker_cost_usd, port_cost_usd, canal_transit_usd, demurrage_cost_usd, "
+    "tce FROM vl")
+CLEAN_VOYAGES_SQL = (
+    "SELECT voyage_id, imo_number, vessel_name, vessel_type, cp_date, laycan_start, laycan_end, actual_load_date, "
+    "actual_discharge_date, load_port, load_country, load_region, "
+    f"CASE WHEN {_miss('discharge_port')} THEN 'STS' ELSE discharge_port END AS discharge_port, "
+    f"CASE WHEN {_miss('discharge_country')} THEN 'STS' ELSE discharge_country END AS discharge_country, "
+    f"CASE WHEN {_miss('discharge_region')} THEN 'STS' ELSE discharge_region END AS discharge_region, "
+    "cargo_grade, cargo_qty_mt, charterer, sts_transfer, ballast_origin, laden_days, ballast_days, row_no FROM voyages"
+)
+DIM_DATE_SQL = _q("SELECT * FROM dd")
+CHECK_NOT_BLANK_SQL = (
+    "WITH cv AS (" + CLEAN_VOYAGES_SQL + "), cp AS (SELECT port_call_id, "
+    f"CASE WHEN {_miss('port')} THEN 'STS' ELSE port END AS port FROM port_costs), "
+    "lay_all AS (" + STAGE_LAYTIME_SQL.replace("SELECT * FROM sl", "SELECT laytime_id FROM sl") + "), "
+    "lay_ok AS (" + IMPUTE_LAYTIME_SQL + ") "
+    "SELECT \"check\", CAST(observed AS BIGINT) AS observed, CAST(0 AS BIGINT) AS expected, observed <= 0 AS passed FROM ("
+    f"SELECT 'voyage_discharge_port' AS \"check\", count_if({_miss('discharge_port')}) AS observed FROM cv "
+    f"UNION ALL SELECT 'voyage_discharge_country', count_if({_miss('discharge_country')}) FROM cv "
+    f"UNION ALL SELECT 'voyage_discharge_region', count_if({_miss('discharge_region')}) FROM cv "
+    f"UNION ALL SELECT 'port_call_port', count_if({_miss('port')}) FROM cp "
+    "UNION ALL SELECT 'laytime_amount', count(*) FROM lay_all WHERE laytime_id NOT IN (SELECT laytime_id FROM lay_ok))"
+)
+CHECK_MISSING_BUDGET_SQL = _q(
+    "SELECT 'positions_without_voyage' AS \"check\", CAST(count_if(voy_ref IS NULL) AS BIGINT) AS observed, "
+    "CAST(42 AS BIGINT) AS expected, count_if(voy_ref IS NULL) <= 42 AS passed FROM bf")
+CHECK_CONSTRAINTS_SQL = _q(
+    "SELECT table_name, rule, column_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{r}' AS rule, '{c}' AS column_name, "
+        + (f"(SELECT count(*) FROM {v} WHERE {c} IS NULL)" if r == "not_null" else
+           f"(SELECT coalesce(sum(n), 0) FROM (SELECT {c}, count(*) AS n FROM {v} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1))")
+        + " AS violations"
+        for t, r, c, v in [
+            ("dim_vessel", "primary_key", "imo_number", "dv"), ("dim_port", "primary_key", "port_id", "dp"),
+            ("dim_charterer", "primary_key", "charterer_id", "dch"), ("dim_cargo", "primary_key", "cargo_id", "dcg"),
+            ("dim_date", "primary_key", "date_key", "dd"), ("voyage_legs", "primary_key", "leg_id", "vl"),
+            ("dim_charterer", "unique", "charterer_name", "dch"), ("dim_cargo", "unique", "cargo_grade", "dcg"),
+            ("voyage_legs", "unique", "voyage_id", "vl"),
+            ("dim_vessel", "not_null", "imo_number", "dv"), ("dim_port", "not_null", "port_id", "dp"),
+            ("dim_charterer", "not_null", "charterer_id", "dch"), ("dim_cargo", "not_null", "cargo_id", "dcg"),
+            ("dim_date", "not_null", "date_key", "dd"), ("voyage_legs", "not_null", "leg_id", "vl"),
+        ])
+    + ")")
+CHECK_REFERENCES_SQL = _q(
+    "SELECT DISTINCT \"check\", ref FROM ("
+    "SELECT 'no_invoice' AS \"check\", voyage_id AS ref FROM sv WHERE voyage_id NOT IN (SELECT voyage_id FROM si WHERE voyage_id IS NOT NULL) "
+    "UNION ALL SELECT 'no_laytime', voyage_id FROM sv WHERE voyage_id NOT IN (SELECT voyage_id FROM sl WHERE voyage_id IS NOT NULL) "
+    "UNION ALL SELECT 'no_usable_amount', laytime_id FROM lay WHERE usable_amount_usd IS NULL "
+    "UNION ALL SELECT 'unknown_currency', port_call_id FROM usd WHERE NOT known "
+    "UNION ALL SELECT 'orphan_cost', invoice_id FROM si WHERE voyage_id NOT IN (SELECT voyage_id FROM sv) "
+    "UNION ALL SELECT 'orphan_cost', stem_id FROM sbs WHERE voyage_id NOT IN (SELECT voyage_id FROM sv) "
+    "UNION ALL SELECT 'orphan_cost', port_call_id FROM spc WHERE voyage_id NOT IN (SELECT voyage_id FROM sv) "
+    "UNION ALL SELECT 'orphan_cost', laytime_id FROM sl WHERE voyage_id NOT IN (SELECT voyage_id FROM sv))")
+RECONCILE_PORT_CANAL_SQL = _q(
+    "SELECT measure, mart_usd, staging_usd, mart_usd - staging_usd AS gap, abs(mart_usd - staging_usd) <= 1.0 AS passed FROM ("
+    "SELECT 'port_fees' AS measure, coalesce((SELECT sum(port_cost_usd) FROM vl), 0) AS mart_usd, "
+    "coalesce((SELECT sum(fees_usd) FROM usd WHERE known AND port_type IN ('load', 'discharge') "
+    "AND voyage_id IN (SELECT voyage_id FROM enr)), 0) AS staging_usd "
+    "UNION ALL SELECT 'canal', coalesce((SELECT sum(canal_transit_usd) FROM vl), 0), "
+    "coalesce((SELECT sum(canal_usd) FROM usd WHERE known AND port_type IN ('load', 'discharge') "
+    "AND voyage_id IN (SELECT voyage_id FROM enr)), 0))")
+INVOICE_AGING_SQL = _q(
+    "SELECT charterer, bucket, CAST(count(*) AS BIGINT) AS invoices, sum(coalesce(gross_freight_usd, 0)) AS outstanding_usd FROM ("
+    "SELECT charterer, gross_freight_usd, CASE WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60' "
+    "WHEN age <= 90 THEN '61-90' WHEN age <= 180 THEN '91-180' ELSE '>180' END AS bucket FROM ("
+    "SELECT *, DATE '2025-01-31' - invoice_date AS age FROM si WHERE payment_date IS NULL AND invoice_date IS NOT NULL "
+    f"AND invoice_date <= DATE '2025-01-31' AND NOT coalesce(lower({_t('payment_status')}) = 'paid', false))) GROUP BY 1, 2")
+CLAIMS_AGING_SQL = _q(
+    "SELECT counterparty, bucket, CAST(count(*) AS BIGINT) AS claims, sum(coalesce(claimed_usd, 0)) AS claimed_usd FROM ("
+    "SELECT counterparty, claimed_usd, CASE WHEN days_outstanding IS NULL THEN 'unknown' WHEN days_outstanding <= 30 THEN '0-30' "
+    "WHEN days_outstanding <= 90 THEN '31-90' WHEN days_outstanding <= 180 THEN '91-180' ELSE '>180' END AS bucket FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY voy_ref ORDER BY workbook DESC, row_no DESC) AS k FROM sdc WHERE voy_ref IS NOT NULL) "
+    f"WHERE k = 1 AND NOT coalesce(lower({_t('status')}) IN ('agreed', 'settled', 'rejected'), false)) GROUP BY 1, 2")
+FX_EXPOSURE_SQL = _q(
+    "SELECT currency, year, lines, local_total, local_total * CAST(CASE currency WHEN 'USD' THEN '1.0' WHEN 'EUR' THEN '1.07' "
+    "WHEN 'AED' THEN '0.27' WHEN 'SGD' THEN '0.74' END AS DOUBLE) AS usd_total FROM ("
+    "SELECT coalesce(currency, '') AS currency, CAST(year(call_date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS lines, "
+    "sum(coalesce(agency_fee, 0) + coalesce(pilotage, 0) + coalesce(towage, 0) + coalesce(port_dues, 0) "
+    "+ coalesce(mooring, 0) + coalesce(canal_transit, 0)) AS local_total FROM spc GROUP BY 1, 2)")
+FLAT_RATE_CHECK_SQL = _q(
+    "SELECT i.invoice_id, i.voyage_id, i.flat_rate_usd_per_mt AS invoice_rate, "
+    "CASE WHEN r.rates = 1 THEN r.rate END AS list_rate, "
+    "CASE WHEN i.flat_rate_usd_per_mt IS NULL THEN 'no_invoice_rate' WHEN r.rates IS NULL OR r.rates = 0 THEN 'no_rate' "
+    "WHEN r.rates > 1 THEN 'ambiguous' WHEN abs(i.flat_rate_usd_per_mt - r.rate) <= 0.005 THEN 'match' ELSE 'mismatch' END AS status "
+    "FROM si i JOIN sv v ON i.voyage_id = v.voyage_id LEFT JOIN ("
+    "SELECT load_port, discharge_port, month, count(DISTINCT flat_rate_usd_per_mt) AS rates, min(flat_rate_usd_per_mt) AS rate "
+    "FROM sfr GROUP BY 1, 2, 3) r ON r.load_port = v.load_port AND r.discharge_port = v.discharge_port "
+    "AND r.month = strftime(v.cp_date, '%Y-%m')")
+PORT_COST_BENCHMARK_SQL = _q(
+    "SELECT port, port_type, CAST(count(*) AS BIGINT) AS lines, avg(fees_usd) AS mean_fees_usd, max(fees_usd) AS max_fees_usd, "
+    "avg(canal_usd) AS mean_canal_usd FROM usd WHERE known GROUP BY 1, 2")
+PNL_ROLLUP_SQL = _q(
+    "SELECT CASE grouping(load_region, year, quarter) WHEN 0 THEN 'quarter' WHEN 1 THEN 'year' WHEN 3 THEN 'region' "
+    "ELSE 'total' END AS level, load_region, year, quarter, CAST(count(*) AS BIGINT) AS voyages, "
+    "sum(gross_freight_revenue_usd) AS revenue_usd, sum(total_voyage_cost_usd) AS cost_usd, "
+    "sum(net_voyage_result_usd) AS net_usd, CASE WHEN sum(days) <> 0 THEN sum(net_voyage_result_usd) / sum(days) END AS tce_usd "
+    "FROM (SELECT p.*, v.load_region, CAST(year(p.cp_date) AS INTEGER) AS year, CAST(quarter(p.cp_date) AS INTEGER) AS quarter "
+    "FROM vp p JOIN sv v ON p.voyage_id = v.voyage_id) GROUP BY ROLLUP (load_region, year, quarter)")
+CHARTERER_SCORECARD_SQL = _q(
+    "SELECT s.charterer_name, CAST(count(*) AS BIGINT) AS voyages, sum(s.gross_freight_revenue_usd) AS revenue_usd, "
+    "avg(s.tce_usd) AS mean_tce, sum(coalesce(s.sum_dem, 0)) AS demurrage_usd, "
+    "count_if(coalesce(s.dispute_flag, false)) / count(*) AS disputed_share, "
+    "CASE WHEN sum(p.n) > 0 THEN sum(p.d) / sum(p.n) END AS mean_days_to_pay FROM star s LEFT JOIN ("
+    "SELECT voyage_id, sum(payment_date - invoice_date) AS d, count(*) AS n FROM si "
+    "WHERE payment_date IS NOT NULL AND invoice_date IS NOT NULL GROUP BY 1) p ON s.voyage_id = p.voyage_id GROUP BY 1")
+_SEQ = (
+    "SELECT voyage_id, imo_number, ballast_origin, "
+    "lag(voyage_id) OVER w AS prev_voyage_id, lag(actual_discharge_date) OVER w AS prev_discharge_date, "
+    "lag(discharge_port) OVER w AS prev_discharge_port, actual_load_date FROM sv WHERE actual_load_date IS NOT NULL "
+    "WINDOW w AS (PARTITION BY imo_number ORDER BY actual_load_date, row_no)")
+VESSEL_IDLE_GAPS_SQL = _q(
+    "SELECT voyage_id, imo_number, prev_voyage_id, CAST(actual_load_date - prev_discharge_date AS INTEGER) AS gap_days, "
+    "actual_load_date - prev_discharge_date < 0 AS overlap FROM (" + _SEQ + ")")
+BALLAST_ORIGIN_CHECK_SQL = _q(
+    "SELECT voyage_id, prev_discharge_port, ballast_origin, "
+    f"coalesce({_t('prev_discharge_port')} = {_t('ballast_origin')}, false) AS matches FROM (" + _SEQ + ") "
+    "WHERE prev_voyage_id IS NOT NULL AND ballast_origin IS NOT NULL")
+ROLLING_TCE_VESSEL_SQL = _q(
+    "SELECT voyage_id, imo_number, cp_date, avg(tce_usd) OVER w AS rolling_tce, CAST(count(*) OVER w AS BIGINT) AS window_voyages "
+    "FROM vp WHERE cp_date IS NOT NULL "
+    "WINDOW w AS (PARTITION BY imo_number ORDER BY cp_date RANGE BETWEEN INTERVAL 89 DAY PRECEDING AND CURRENT ROW)")
+ROUTE_NETWORK_COMPONENTS_SQL = CHAIN.replace("WITH\n", "WITH RECURSIVE\n", 1) + (
+    ", e AS (SELECT origin_port_id AS a, destination_port_id AS b FROM vl WHERE origin_port_id IS NOT NULL "
+    "AND destination_port_id IS NOT NULL UNION SELECT destination_port_id, origin_port_id FROM vl "
+    "WHERE origin_port_id IS NOT NULL AND destination_port_id IS NOT NULL), "
+    "reach(node, other) AS (SELECT a, a FROM e UNION SELECT r.node, e.b FROM reach r JOIN e ON r.other = e.a), "
+    "comp AS (SELECT node, min(other) AS component_id FROM reach GROUP BY node) "
+    "SELECT CAST(node AS INTEGER) AS port_id, CAST(component_id AS INTEGER) AS component_id, "
+    "CAST(count(*) OVER (PARTITION BY component_id) AS BIGINT) AS component_size FROM comp")
+BROKER_DAILY_VOLUME_SQL = (
+    "WITH m AS (" + _MSG + "), d AS (SELECT message_id, from_addr, "
+    f"CASE WHEN regexp_matches({_t('received_at')}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+    f"THEN TRY_CAST(substr({_t('received_at')}, 1, 10) AS DATE) "
+    f"WHEN regexp_matches({_t('received_at')}, '^[A-Za-z]{{3}}, ') "
+    f"THEN CAST(timezone('UTC', try_strptime(substr({_t('received_at')}, 6), '%d %b %Y %H:%M:%S %z')) AS DATE) END AS day "
+    "FROM m) SELECT day, CASE WHEN strpos(from_addr, '@') > 0 "
+    "THEN lower(" + _t("regexp_extract(from_addr, '@([^@]*)$', 1)") + ") END AS domain, "
+    "CAST(count(DISTINCT message_id) AS BIGINT) AS messages, CAST(count(*) AS BIGINT) AS lines FROM d GROUP BY 1, 2")
+
+CHECK_ROW_COUNTS_SQL = _q(
+    "SELECT \"check\", observed, CAST(NULL AS BIGINT) AS expected, observed > 0 AS passed FROM ("
+    "SELECT 'flat_rates' AS \"check\", CAST(count(*) AS BIGINT) AS observed FROM sfr "
+    "UNION ALL SELECT 'broker_messages', CAST((SELECT count(*) FROM (" + _MSG + ")) AS BIGINT) "
+    "UNION ALL SELECT 'vessels', CAST(count(*) AS BIGINT) FROM svs "
+    "UNION ALL SELECT 'demurrage_claims', CAST(count(*) AS BIGINT) FROM sdc "
+    "UNION ALL SELECT 'bunker_budget', CAST(count(*) AS BIGINT) FROM sbb "
+    "UNION ALL SELECT 'dim_port', CAST(count(*) AS BIGINT) FROM dp "
+    "UNION ALL SELECT 'dim_charterer', CAST(count(*) AS BIGINT) FROM dch "
+    "UNION ALL SELECT 'dim_cargo', CAST(count(*) AS BIGINT) FROM dcg "
+    "UNION ALL SELECT 'dim_date', CAST(count(*) AS BIGINT) FROM dd)")
+_OP_LABELS = ["vessel", "voy ref (erp)", "charterer", "load port", "disch port", "grade", "qty (mt)", "ws rate",
+              "est. tce ($/d)", "status", "notes / internal ref"]
+_OP_COLS = ["vessel_raw", "voy_ref", "charterer", "load_port", "disch_port", "grade", "qty_mt", "ws_rate",
+            "est_tce_usd_day", "status", "notes"]
+EXTRACT_SHEET_TABLE_SQL = _q(
+    "SELECT workbook, row_no, label, value FROM ("
+    + " UNION ALL ".join(f"SELECT workbook, row_no, '{lab}' AS label, {col} AS value FROM op_cells"
+                         for lab, col in zip(_OP_LABELS, _OP_COLS)) + ")")
+
+
+def _count_of(sql: str) -> str:
+    return f"(SELECT CAST(count(*) AS BIGINT) FROM ({sql}))"
+
+
+def _failed(sql: str) -> str:
+    return f"(SELECT CAST(count_if(NOT passed) AS BIGINT) FROM ({sql}))"
+
+
+QUALITY_GATES_SQL = (
+    "SELECT check_name, violations, violations = 0 AS passed FROM (" + " UNION ALL ".join(
+        f"SELECT '{name}' AS check_name, {expr} AS violations" for name, expr in [
+            ("check_not_blank", _failed(CHECK_NOT_BLANK_SQL)),
+            ("check_missing_budget", _failed(CHECK_MISSING_BUDGET_SQL)),
+            ("check_row_counts", _failed(CHECK_ROW_COUNTS_SQL)),
+            ("check_one_per_voyage", _count_of(_q(
+                "SELECT voyage_id FROM si GROUP BY voyage_id HAVING count(*) > 1 "
+                "UNION ALL SELECT voyage_id FROM sl GROUP BY voyage_id HAVING count(*) > 1"))),
+            ("check_leg_shape", _failed(CHECK_LEG_SHAPE_SQL)),
+            ("reconcile_freight", _count_of(RECONCILE_FREIGHT_SQL)),
+            ("reconcile_bunker", _count_of(RECONCILE_BUNKER_SQL)),
+            ("reconcile_port_canal", _failed(RECONCILE_PORT_CANAL_SQL)),
+            ("check_constraints", _failed(CHECK_CONSTRAINTS_SQL)),
+            ("check_references", _count_of(CHECK_REFERENCES_SQL)),
+        ]) + ")")
+BUILD_MART_SQL = _q(
+    "SELECT 'dim_vessel' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM dv "
+    "UNION ALL SELECT 'dim_port', CAST(count(*) AS BIGINT) FROM dp "
+    "UNION ALL SELECT 'dim_charterer', CAST(count(*) AS BIGINT) FROM dch "
+    "UNION ALL SELECT 'dim_cargo', CAST(count(*) AS BIGINT) FROM dcg "
+    "UNION ALL SELECT 'dim_date', CAST(count(*) AS BIGINT) FROM dd "
+    "UNION ALL SELECT 'voyage_legs', CAST(count(*) AS BIGINT) FROM vl")
+CLEAN_ALL_SQL = _q(
+    "SELECT 'voyages' AS output, CAST(count(*) AS BIGINT) AS rows FROM voyages "
+    "UNION ALL SELECT 'laytime_statements', CAST(count(*) AS BIGINT) FROM lay WHERE usable_amount_usd IS NOT NULL "
+    "UNION ALL SELECT 'port_costs', CAST(count(*) AS BIGINT) FROM port_costs "
+    "UNION ALL SELECT 'open_positions', CAST(count(*) AS BIGINT) FROM bf "
+    "UNION ALL SELECT 'vessels', CAST(count(*) AS BIGINT) FROM vessels "
+    "UNION ALL SELECT 'freight_invoices', CAST(count(*) AS BIGINT) FROM freight_invoices "
+    "UNION ALL SELECT 'bunker_stems', CAST(count(*) AS BIGINT) FROM bunker_stems "
+    "UNION ALL SELECT 'flat_rates', CAST(count(*) AS BIGINT) FROM flat_rates "
+    "UNION ALL SELECT 'broker_messages', CAST((SELECT count(*) FROM (" + _MSG + ")) AS BIGINT)")
+VOYAGE_REPORTS_SQL = (
+    "SELECT report, rows FROM (" + " UNION ALL ".join(
+        f"SELECT '{name}' AS report, {_count_of(sql)} AS rows" for name, sql in [
+            ("tce_trend", TCE_TREND_SQL), ("vessel_pnl", VESSEL_PNL_SQL), ("tce_by_cargo", TCE_BY_CARGO_SQL),
+            ("top_routes", TOP_ROUTES_SQL), ("demurrage_exposure", DEMURRAGE_EXPOSURE_SQL),
+            ("bunker_by_scrubber", BUNKER_BY_SCRUBBER_SQL), ("market_context", MARKET_CONTEXT_SQL),
+        ]) + ")")
+
 QUERY_SQL = {
     "stage_voyages": STAGE_VOYAGES_SQL,
     "stage_vessels": STAGE_VESSELS_SQL,
@@ -621,4 +856,34 @@ QUERY_SQL = {
     "bunker_budget_variance": BUNKER_BUDGET_VARIANCE_SQL,
     "demurrage_vs_claims": DEMURRAGE_VS_CLAIMS_SQL,
     "vessel_utilization": VESSEL_UTILIZATION_SQL,
+    "read_broker_messages": READ_BROKER_MESSAGES_SQL,
+    "broker_feed_stream": BROKER_FEED_STREAM_SQL,
+    "port_costs_stream": PORT_COSTS_STREAM_SQL,
+    "claims_stream_latest": CLAIMS_STREAM_LATEST_SQL,
+    "upsert_voyage_legs": UPSERT_VOYAGE_LEGS_SQL,
+    "clean_voyages": CLEAN_VOYAGES_SQL,
+    "dim_date": DIM_DATE_SQL,
+    "check_not_blank": CHECK_NOT_BLANK_SQL,
+    "check_missing_budget": CHECK_MISSING_BUDGET_SQL,
+    "check_constraints": CHECK_CONSTRAINTS_SQL,
+    "check_references": CHECK_REFERENCES_SQL,
+    "reconcile_port_canal": RECONCILE_PORT_CANAL_SQL,
+    "invoice_aging": INVOICE_AGING_SQL,
+    "claims_aging": CLAIMS_AGING_SQL,
+    "fx_exposure": FX_EXPOSURE_SQL,
+    "flat_rate_check": FLAT_RATE_CHECK_SQL,
+    "port_cost_benchmark": PORT_COST_BENCHMARK_SQL,
+    "pnl_rollup": PNL_ROLLUP_SQL,
+    "charterer_scorecard": CHARTERER_SCORECARD_SQL,
+    "vessel_idle_gaps": VESSEL_IDLE_GAPS_SQL,
+    "ballast_origin_check": BALLAST_ORIGIN_CHECK_SQL,
+    "rolling_tce_vessel": ROLLING_TCE_VESSEL_SQL,
+    "route_network_components": ROUTE_NETWORK_COMPONENTS_SQL,
+    "broker_daily_volume": BROKER_DAILY_VOLUME_SQL,
+    "check_row_counts": CHECK_ROW_COUNTS_SQL,
+    "extract_sheet_table": EXTRACT_SHEET_TABLE_SQL,
+    "quality_gates": QUALITY_GATES_SQL,
+    "build_mart": BUILD_MART_SQL,
+    "clean_all": CLEAN_ALL_SQL,
+    "voyage_reports": VOYAGE_REPORTS_SQL,
 }
