@@ -807,6 +807,12 @@ VOYAGE_REPORTS_SQL = (
             ("bunker_by_scrubber", BUNKER_BY_SCRUBBER_SQL), ("market_context", MARKET_CONTEXT_SQL),
         ]) + ")")
 
+FILTER_OPTIONS_SQL = _q(
+    "SELECT DISTINCT dimension, name FROM ("
+    "SELECT 'vessel' AS dimension, vessel_name AS name FROM dv UNION ALL SELECT 'cargo', cargo_grade FROM dcg "
+    "UNION ALL SELECT 'charterer', charterer_name FROM dch UNION ALL SELECT 'port', port_name FROM dp) "
+    "WHERE name IS NOT NULL ORDER BY dimension, name")
+
 QUERY_SQL = {
     "stage_voyages": STAGE_VOYAGES_SQL,
     "stage_vessels": STAGE_VESSELS_SQL,
@@ -886,4 +892,5 @@ QUERY_SQL = {
     "build_mart": BUILD_MART_SQL,
     "clean_all": CLEAN_ALL_SQL,
     "voyage_reports": VOYAGE_REPORTS_SQL,
+    "filter_options": FILTER_OPTIONS_SQL,
 }
