@@ -89,13 +89,21 @@ def voyage_base(staged_voyages: DataFrame, staged_invoices: DataFrame, laytime:
     `laytime` is the statements with their usable amounts
     (`linkage.laytime_with_claims`).
     """
+    # Only voyages with exactly one invoice and one statement are used, so
+    # a per-column min is that row's value; fixed-width buffers keep these
+    # reductions in hash aggregation (no sort).
     inv = staged_invoices.groupBy("voyage_id").agg(
         F.count(F.lit(1)).alias("invoices"),
-        F.min_by(F.struct("gross_freight_usd", "worldscale_points", "flat_rate_usd_per_mt"), "invoice_id").alias("inv"),
+        F.min("gross_freight_usd").alias("inv_gross"),
+        F.min("worldscale_points").alias("inv_ws"),
+        F.min("flat_rate_usd_per_mt").alias("inv_flat"),
     )
     lay = laytime.groupBy("voyage_id").agg(
         F.count(F.lit(1)).alias("statements"),
-        F.min_by(F.struct("laytime_id", "amount_usd", "nor_tendered", "net_hours", "disputed"), "laytime_id").alias("lay"),
+        F.min("amount_usd").alias("lay_amount"),
+        F.min("nor_tendered").alias("lay_nor"),
+        F.min("net_hours").alias("lay_net_hours"),
+        F.max("disputed").alias("lay_disputed"),
     )
     lines_all = staged_port_lines.groupBy("voyage_id").agg(
         F.count(F.lit(1)).alias("port_lines"),
@@ -122,9 +130,9 @@ def voyage_base(staged_voyages: DataFrame, staged_invoices: DataFrame, laytime:
     reasons = [
         F.when(F.coalesce(F.col("invoices"), F.lit(0)) != 1, F.lit("invoice count is not one")),
         F.when(F.coalesce(F.col("statements"), F.lit(0)) != 1, F.lit("statement count is not one")),
-        F.when((F.col("statements") == 1) & F.col("lay.amount_usd").isNull(), F.lit("no usable laytime amount")),
-        F.when((F.col("statements") == 1) & F.col("lay.nor_tendered").isNull(), F.lit("no notice of readiness")),
-        F.when((F.col("statements") == 1) & F.col("lay.net_hours").isNull(), F.lit("no net hours")),
+        F.when((F.col("statements") == 1) & F.col("lay_amount").isNull(), F.lit("no usable laytime amount")),
+        F.when((F.col("statements") == 1) & F.col("lay_nor").isNull(), F.lit("no notice of readiness")),
+        F.when((F.col("statements") == 1) & F.col("lay_net_hours").isNull(), F.lit("no net hours")),
         *[F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in REQUIRED_VOYAGE_FIELDS],
         F.when(F.coalesce(F.col("port_lines"), F.lit(0)) != F.coalesce(F.col("known_lines"), F.lit(0)),
                F.lit("port-cost line in unknown currency")),
@@ -160,14 +168,14 @@ def _enriched(base: DataFrame) -> DataFrame:
     return sound_voyages(base).select(
         "voyage_id", "row_no", "n", "imo_number", "cp_date", "actual_load_date", "actual_discharge_date",
         "laden_days", "ballast_days", "sts_transfer", "load_region",
-        F.col("lay.amount_usd").alias("amount_usd"), F.col("lay.net_hours").alias("net_hours"),
-        F.col("lay.nor_tendered").alias("nor_tendered"), F.col("lay.disputed").alias("disputed"),
+        F.col("lay_amount").alias("amount_usd"), F.col("lay_net_hours").alias("net_hours"),
+        F.col("lay_nor").alias("nor_tendered"), F.col("lay_disputed").alias("disputed"),
         F.col("charterer_id").cast("int").alias("charterer_id"),
         F.col("cargo_id").cast("int").alias("cargo_id"),
         "load_port_id", "discharge_port_id", "ballast_port_id",
-        F.col("inv.gross_freight_usd").alias("gross_freight_usd"),
-        F.coalesce(F.col("inv.worldscale_points"), zero).alias("ws_points"),
-        F.coalesce(F.col("inv.flat_rate_usd_per_mt"), zero).alias("flat_rate_usd_per_mt"),
+        F.col("inv_gross").alias("gross_freight_usd"),
+        F.coalesce(F.col("inv_ws"), zero).alias("ws_points"),
+        F.coalesce(F.col("inv_flat"), zero).alias("flat_rate_usd_per_mt"),
         F.coalesce(F.col("bunker_cost_usd"), zero).alias("bunker_cost_usd"),
         "bunker_grade",
         F.coalesce(F.col("load_fees_usd"), zero).alias("load_fees_usd"),
