@@ -55,8 +55,9 @@ def test_scores_and_threshold(spark):
 
 def test_tie_goes_to_earliest_voyage(spark):
     voyages = [_voy("V9", 9), _voy("V3", 3), _voy("V5", 5, grade="Other")]
-    wb = _bench(spark, voyages, [_p()])
-    assert [(r.top_score, r.voy_ref) for r in wb.link_positions.collect()] == [(100, "V3")]
+    wb = _bench(spark, voyages, [_p(), _p(grade="Other")])
+    assert sorted((r.top_score, r.voy_ref, r.ambiguous) for r in wb.link_positions.collect()) == [
+        (100, "V3", True), (100, "V5", False)]
 
 
 def test_best_match_equals_brute_force(spark):
@@ -73,6 +74,10 @@ def test_best_match_equals_brute_force(spark):
     all_pairs = linkage.score_candidates(wb.attach_imo, wb.stage_voyages, min_score=0)
     brute = {r.row_no: r.m for r in all_pairs.groupBy("row_no").agg(F.max("score").alias("m")).collect()}
     assert best == brute
+    tops = all_pairs.groupBy("row_no").agg(F.max("score").alias("m")).join(all_pairs, "row_no").filter(
+        F.col("score") == F.col("m")).groupBy("row_no").count()
+    tied = {r.row_no: r["count"] > 1 for r in tops.collect()}
+    assert {r.row_no: r.ambiguous for r in wb.link_positions.collect()} == tied
 
 
 def test_latest_claim_and_imputation(spark):

@@ -227,20 +227,21 @@ def best_match(attached_positions: DataFrame, staged_voyages: DataFrame,
 
     key_cols = ["gid", "vessel"] + [f"k_{t}" for t in _EQ_TERMS]
     first = F.min(F.struct("voyage_row_no", "voyage_id")).alias("first")
+    many = F.count(F.lit(1)).alias("voyages")
     voy_x = expanded(voy, skip_null_grade=False)
     # Partial aggregation shrinks each subset to one row per vessel and key
     # values before the shuffle.
-    exact_v = voy_x.groupBy(*key_cols).agg(first)
+    exact_v = voy_x.groupBy(*key_cols).agg(first, many)
     log_step = F.log(F.lit(1.0 + tolerance))
     band_v = (
-        voy_x.filter(F.col("qty") > 0).groupBy(*key_cols, "qty").agg(first)
+        voy_x.filter(F.col("qty") > 0).groupBy(*key_cols, "qty").agg(first, many)
         .withColumn("bucket", F.floor(F.log(F.col("qty")) / log_step).cast("long"))
     )
 
     # A position without a grade cannot satisfy a subset holding the grade.
     pos_x = expanded(pos, skip_null_grade=True)
     exact_hits = pos_x.join(exact_v, key_cols).select(
-        "workbook", "row_no", F.col("base").alias("score"), "first")
+        "workbook", "row_no", F.col("base").alias("score"), "first", "voyages")
     # Quantity band: |p - v| / v <= tol  <=>  p/(1+tol) <= v <= p/(1-tol).
     # Buckets of width log(1 + tol) cover that interval in at most four
     # buckets; one more on each side absorbs rounding.
@@ -254,7 +255,8 @@ def best_match(attached_positions: DataFrame, staged_voyages: DataFrame,
     band_hits = (
         pos_b.join(band_v, key_cols + ["bucket"])
         .filter(F.abs(F.col("p_qty") - F.col("qty")) / F.col("qty") <= F.lit(tolerance))
-        .select("workbook", "row_no", (F.col("base") + F.lit(weights["quantity"])).alias("score"), "first")
+        .select("workbook", "row_no", (F.col("base") + F.lit(weights["quantity"])).alias("score"), "first",
+                "voyages")
     )
     hits = exact_hits.unionByName(band_hits)
     best = hits.groupBy("workbook", "row_no").agg(
@@ -264,10 +266,22 @@ def best_match(attached_positions: DataFrame, staged_voyages: DataFrame,
             F.col("first.voyage_id").alias("voyage_id"),
         )).alias("b")
     )
-    return pos.select("workbook", "row_no").join(best, ["workbook", "row_no"], "left").select(
-        "workbook", "row_no",
-        F.col("b.score").cast("int").alias("top_score"),
-        F.col("b.voyage_id").alias("best_voyage_id"),
+    # A voyage reaching the top score satisfies exactly one subset of that
+    # score (any more agreement would score higher), so the voyages at the
+    # top are the sum of the per-subset counts at that score.
+    at_top = (
+        hits.join(best, ["workbook", "row_no"]).filter(F.col("score") == F.col("b.score"))
+        .groupBy("workbook", "row_no").agg(F.sum("voyages").alias("top_voyages"))
+    )
+    return (
+        pos.select("workbook", "row_no").join(best, ["workbook", "row_no"], "left")
+        .join(at_top, ["workbook", "row_no"], "left")
+        .select(
+            "workbook", "row_no",
+            F.col("b.score").cast("int").alias("top_score"),
+            F.col("b.voyage_id").alias("best_voyage_id"),
+            F.coalesce(F.col("top_voyages") > 1, F.lit(False)).alias("ambiguous"),
+        )
     )
 
 
@@ -283,11 +297,14 @@ def link_positions(attached_positions: DataFrame, staged_voyages: DataFrame,
                    weights: Mapping[str, int] = config.MATCH_WEIGHTS,
                    tolerance: float = config.QUANTITY_TOLERANCE) -> DataFrame:
     """Each eligible position with its top score and, when that reaches
-    `threshold`, the voyage reaching it (ties to the lowest row_no)."""
+    `threshold`, the voyage reaching it (ties to the lowest row_no).
+    `ambiguous` marks positions whose top score is reached by more than one
+    voyage; the link is still made, to the earliest of them."""
     best = best_match(attached_positions, staged_voyages, weights, tolerance)
     return best.select(
         "workbook", "row_no", "top_score",
         F.when(F.col("top_score") >= threshold, F.col("best_voyage_id")).alias("voy_ref"),
+        "ambiguous",
     )
 
 

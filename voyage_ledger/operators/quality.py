@@ -229,6 +229,21 @@ def check_references(staged_voyages: DataFrame, staged_invoices: DataFrame, stag
     return out.distinct()
 
 
+def fact_warnings(legs: DataFrame, enriched: DataFrame, staged_voyages: DataFrame,
+                  vessels: DataFrame) -> DataFrame:
+    """Warnings about the fact that do not stop a build: legs of zero days,
+    whose TCE is NULL ('zero_day_leg', ref = leg voyage id), and sound
+    voyages whose IMO is not in the fleet list, which the report base drops
+    ('unknown_vessel', ref = voyage id)."""
+    zero = legs.filter(F.col("leg_days") == 0).select(F.lit("zero_day_leg").alias("check"), F.col("voyage_id").alias("ref"))
+    unknown = (
+        staged_voyages.join(enriched.select("voyage_id"), "voyage_id", "left_semi")
+        .join(vessels.select("imo_number"), "imo_number", "left_anti")
+        .select(F.lit("unknown_vessel").alias("check"), F.col("voyage_id").alias("ref"))
+    )
+    return zero.unionByName(unknown)
+
+
 def check_metric(spark: SparkSession, name: str, value: Column | DataFrame, expected=None,
                  tolerance: float = 0.0001) -> DataFrame:
     """A named scalar against an expected value (within `tolerance` for

@@ -118,7 +118,7 @@ def score_candidates(spark, source_dir):
 
 
 def link_positions(spark, source_dir):
-    return _wb(spark, source_dir).link_positions
+    return _wb(spark, source_dir).link_positions.select("workbook", "row_no", "top_score", "voy_ref")
 
 
 def backfill_positions(spark, source_dir):
@@ -311,6 +311,11 @@ def check_references(spark, source_dir):
     )
 
 
+def fact_warnings(spark, source_dir):
+    wb = _wb(spark, source_dir)
+    return quality.fact_warnings(wb.voyage_legs, wb.enrich_voyages, wb.stage_voyages, wb.dim_vessel)
+
+
 def check_metric(spark, source_dir):
     """Example metric: mean voyage TCE of the default selection is positive."""
     sel = _selected(spark, source_dir)

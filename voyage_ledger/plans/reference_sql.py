@@ -813,6 +813,11 @@ FILTER_OPTIONS_SQL = _q(
     "UNION ALL SELECT 'charterer', charterer_name FROM dch UNION ALL SELECT 'port', port_name FROM dp) "
     "WHERE name IS NOT NULL ORDER BY dimension, name")
 
+FACT_WARNINGS_SQL = _q(
+    "SELECT 'zero_day_leg' AS \"check\", voyage_id AS ref FROM vl WHERE leg_days = 0 "
+    "UNION ALL SELECT 'unknown_vessel', e.voyage_id FROM enr e WHERE e.imo_number NOT IN "
+    "(SELECT imo_number FROM dv WHERE imo_number IS NOT NULL) OR e.imo_number IS NULL")
+
 QUERY_SQL = {
     "stage_voyages": STAGE_VOYAGES_SQL,
     "stage_vessels": STAGE_VESSELS_SQL,
@@ -893,4 +898,5 @@ QUERY_SQL = {
     "clean_all": CLEAN_ALL_SQL,
     "voyage_reports": VOYAGE_REPORTS_SQL,
     "filter_options": FILTER_OPTIONS_SQL,
+    "fact_warnings": FACT_WARNINGS_SQL,
 }
