@@ -59,3 +59,28 @@ def test_clean_all_counts(spark, sf):
     assert got["laytime_statements"] == wb.impute_laytime.count()
     assert got["open_positions"] == wb.backfill_positions.count()
     assert got["broker_messages"] == broker.read_broker_messages(wb.raw["broker_feed"]).count()
+
+
+def test_streams_resume_without_loss_or_repeats(spark, sf):
+    """Feed lines and port-cost lines land in two files; the streams are
+    stopped after the first and restarted when the second arrives."""
+    from voyage_ledger.sources.tables import RAW_SCHEMAS
+
+    wb = catalog.workbench(spark, sf)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="resume-")
+    feed = spark.read.schema(RAW_SCHEMAS["broker_feed"]).parquet(f"{sf}/broker_feed.parquet")
+    lines = spark.read.schema(RAW_SCHEMAS["port_costs"]).parquet(f"{sf}/port_costs.parquet")
+    cut = feed.approxQuantile("line_no", [0.5], 0.0)[0]
+    feed.filter(F.col("line_no") <= cut).coalesce(1).write.mode("append").parquet(f"{landing}/feed")
+    lines.filter(F.col("port_call_id") <= "PC000000000120").coalesce(1).write.mode("append").parquet(f"{landing}/ports")
+    first = broker_feed_stream(spark, f"{landing}/feed", f"{out}/broker")
+    port_costs_stream(spark, f"{landing}/ports", f"{out}/ports")
+    assert 0 < first.count() < broker.read_broker_messages(feed).count()
+    feed.filter(F.col("line_no") > cut).coalesce(1).write.mode("append").parquet(f"{landing}/feed")
+    lines.filter(F.col("port_call_id") > "PC000000000120").coalesce(1).write.mode("append").parquet(f"{landing}/ports")
+    msgs = broker_feed_stream(spark, f"{landing}/feed", f"{out}/broker")
+    totals = port_costs_stream(spark, f"{landing}/ports", f"{out}/ports")
+    assert _same(msgs, broker.read_broker_messages(feed))
+    assert _same(totals.select("voyage_id", "port_type", F.round("fees_usd", 4), F.round("canal_usd", 4)),
+                 wb.port_costs_per_voyage.select("voyage_id", "port_type", F.round("fees_usd", 4), F.round("canal_usd", 4)))
