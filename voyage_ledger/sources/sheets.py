@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from voyage_ledger.functions.text import _WHITESPACE
 
 
-def _normalized(cells: Column) -> Column:
+def normalized_cells(cells: Column) -> Column:
     return F.transform(cells, lambda x: F.lower(F.btrim(F.coalesce(x, F.lit("")), F.lit(_WHITESPACE))))
 
 
@@ -30,7 +30,7 @@ def sheet_headers(tracker_rows: DataFrame, sheet: str, markers: Sequence[str],
     and, for each label, the 1-based column of its last occurrence (NULL when
     the header lacks it).  Columns: workbook, header_row, pos_0 .. pos_n."""
     rows = tracker_rows.filter(F.col("sheet") == sheet)
-    norm = _normalized(F.col("cells"))
+    norm = normalized_cells(F.col("cells"))
     has_all = F.lit(True)
     for m in markers:
         has_all = has_all & F.array_contains(norm, _norm_label(m))
@@ -39,7 +39,7 @@ def sheet_headers(tracker_rows: DataFrame, sheet: str, markers: Sequence[str],
         .groupBy("workbook")
         .agg(F.min("row_no").alias("header_row"), F.min_by("cells", "row_no").alias("header_cells"))
     )
-    hnorm = _normalized(F.col("header_cells"))
+    hnorm = normalized_cells(F.col("header_cells"))
     cols = [F.col("workbook"), F.col("header_row")]
     for i, label in enumerate(labels):
         found = F.array_position(F.reverse(hnorm), _norm_label(label))

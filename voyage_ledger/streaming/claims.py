@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from voyage_ledger import config
 from voyage_ledger.operators.staging import stage_demurrage_claims
-from voyage_ledger.sources.sheets import _normalized
+from voyage_ledger.sources.sheets import normalized_cells
 from voyage_ledger.sources.tables import RAW_SCHEMAS
 from voyage_ledger.streaming.common import read_upserted, run_to_end, write_batch
 
@@ -25,7 +25,7 @@ _HEADER_SCHEMA = "workbook string, sheet string, row_no long, cells array<string
 
 def _header_rows(rows: DataFrame) -> DataFrame:
     """Rows of the claims sheet carrying every header marker."""
-    norm = _normalized(F.col("cells"))
+    norm = normalized_cells(F.col("cells"))
     cond = F.lit(True)
     for m in config.CLAIMS_MARKERS:
         cond = cond & F.array_contains(norm, m)
