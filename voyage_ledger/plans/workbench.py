@@ -189,7 +189,7 @@ class Workbench:
 
     @cached_property
     def voyage_legs(self) -> DataFrame:
-        return facts.voyage_legs(self.voyage_base)
+        return self._keep(facts.voyage_legs(self.voyage_base))
 
     @cached_property
     def voyage_pnl_full(self) -> DataFrame:

@@ -12,12 +12,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
     """Settings the jobs rely on: adaptive execution (runtime broadcast of
     small sides, partition coalescing, skew-join splitting), UTC session time
-    and no web UI."""
+    and no web UI.  Constraint propagation is off: on the wide leg and
+    staging projections it costs seconds of optimizer time per join and only
+    adds not-null filters the plans do not need."""
     return (
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.constraintPropagation.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
