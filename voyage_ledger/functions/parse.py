@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from voyage_ledger.functions.text import _col, is_missing, strip
+from voyage_ledger.functions.text import _col, is_missing, missing_sql, quoted, strip, strip_sql
 
 # A plain decimal number: optional sign, digits with an optional fraction,
 # optional exponent.  Rejects Spark-only forms such as `12d` or `0x1p3` and
@@ -20,9 +20,18 @@ _MINUTES = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
 _SECONDS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
 
+def _sql_regex(pattern: str) -> str:
+    return "'" + pattern.replace("\\", "\\\\") + "'"
+
+
 def parse_number(c: Column | str) -> Column:
     """Missing gives NULL; otherwise every comma is removed and the trimmed
     rest is read as a decimal number, else NULL."""
+    if isinstance(c, str):
+        q = quoted(c)
+        s = strip_sql(f"regexp_replace({q}, ',', '')")
+        return F.expr(f"CASE WHEN NOT {missing_sql(q)} AND {s} RLIKE {_sql_regex(_DECIMAL)} "
+                      f"THEN try_cast({s} AS DOUBLE) END")
     col = _col(c)
     s = strip(F.regexp_replace(col, ",", ""))
     return F.when(~is_missing(col) & s.rlike(_DECIMAL), s.try_cast("double"))
@@ -36,12 +45,17 @@ def parse_whole_number(c: Column | str) -> Column:
 
 def parse_date(c: Column | str) -> Column:
     """The first ten characters of the trimmed text as yyyy-MM-dd, else NULL."""
+    if isinstance(c, str):
+        head = f"substring({strip_sql(quoted(c))}, 1, 10)"
+        return F.expr(f"CASE WHEN {head} RLIKE {_sql_regex(_DATE)} THEN try_to_date({head}, 'yyyy-MM-dd') END")
     head = F.substring(strip(c), 1, 10)
     return F.when(head.rlike(_DATE), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def parse_flag(c: Column | str) -> Column:
     """True only when the trimmed text is exactly `Y`; NULL is false."""
+    if isinstance(c, str):
+        return F.expr(f"coalesce({strip_sql(quoted(c))} = 'Y', false)")
     return F.coalesce(strip(c) == "Y", F.lit(False))
 
 
