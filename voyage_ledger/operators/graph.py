@@ -1,11 +1,12 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Labels propagate along edges as DataFrame joins: every node starts with its
-own id and repeatedly takes the smallest label among itself and its
-neighbours, until no label changes.  Each round is one join and one
-aggregation keyed by node, so work spreads over the cluster however large
-the graph; lineage is cut every round with a checkpoint to the shared
-checkpoint folder.
+Components are found by alternating two contractions (Kiveris et al.,
+"Connected Components in MapReduce and Beyond", 2014): every node links its
+larger neighbours to the smallest node it sees, then its smaller neighbours
+and itself.  Each pass is a grouped minimum and a join keyed by node, the
+number of passes grows with the logarithm of the longest chain, and the loop
+ends only when a pass changes nothing.  Lineage is cut after every pass with
+a checkpoint to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,27 +17,46 @@ from pyspark.sql import functions as F
 from voyage_ledger.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
-    """(node, component, component_size) for every node of `edges`;
-    component is the smallest node reachable from it."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        pushed = both.join(labels, both["a"] == labels["node"]).select(
-            F.col("b").alias("node"), F.col("label"))
-        new = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") < F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+def _link_larger(edges: DataFrame) -> DataFrame:
+    """Links each node's larger neighbours to its smallest neighbour or itself."""
+    both = edges.select("hi", "lo").unionByName(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+    least = both.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("least"))
+    return (edges.join(least, edges["lo"] == least["node"])
+            .select("hi", F.least("node", "least").alias("lo")).distinct())
+
+
+def _link_smaller(edges: DataFrame) -> DataFrame:
+    """Links each node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("least"))
+    moved = edges.join(least, edges["hi"] == least["node"]).select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
+    return moved.filter("hi <> lo").unionByName(
+        least.select(F.col("node").alias("hi"), F.col("least").alias("lo"))).distinct()
+
+
+def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component) for every node of `edges`; component is the smallest
+    node reachable from it.  Edges with a NULL end are ignored."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    a, b = F.col(src), F.col(dst)
+    ends = edges.filter(a.isNotNull() & b.isNotNull())
+    alone = ends.filter(a == b).select(a.alias("node")).distinct()
+    links = ends.filter(a != b).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct()
+    links = links.checkpoint(eager=True)
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
+        before = state
+        links = _link_smaller(_link_larger(links)).checkpoint(eager=True)
+    roots = links.select(F.col("lo").alias("node")).unionByName(
+        alone.join(links, alone["node"] == links["hi"], "left_anti")).distinct()
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
+        roots.select("node", F.col("node").alias("component")))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component, component_size) for every node of `edges`."""
+    labels = component_labels(edges, src, dst)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("node", "component", "component_size")

@@ -40,28 +40,24 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder for this session.
+    """The shared checkpoint folder of this application.
 
-    It is read from `spark.checkpoint.dir`, which a cluster sets to a folder
-    every executor can reach.  Only a local session without that setting
-    gets a fresh temporary folder of its own.
+    It lies in the folder that `spark.checkpoint.dir` names, which a cluster
+    sets to one that every executor can reach.  Only a local session without
+    that setting gets a fresh temporary folder of its own.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    configured = sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="voyage-ledger-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for a job's own outputs under the shared checkpoint folder."""
-    ensure_checkpoint_dir(spark)
-    base = spark.conf.get(CHECKPOINT_CONF)
-    return f"{base.rstrip('/')}/voyage-ledger/{name}"
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/voyage-ledger/{name}"
