@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voyage_ledger.llm.decontaminate import find_contamination
+from voyage_ledger.llm.html_extract import main_texts
+from voyage_ledger.llm.language import identify_languages
 from voyage_ledger.llm.line_rules import clean_lines
 from voyage_ledger.llm.near_dedup import near_duplicate_groups
 from voyage_ledger.llm.packing import pack_documents
+from voyage_ledger.llm.personal_data import KINDS, find_personal_data
+from voyage_ledger.llm.quality_model import score_quality
 from voyage_ledger.llm.secret_scan import find_secrets
 from voyage_ledger.llm.sharding import balanced_shards
 
@@ -34,8 +38,38 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
 
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"] == kind)
+
+
 def _count(spans: str, kind: str) -> Column:
-    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return F.size(_of_kind(F.col(spans), kind)).cast("long").alias(f"n_{kind}")
+
+
+def _fold(parts: int) -> Column:
+    """A fold number that depends on the document's id alone."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)), F.lit(0))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document; one fold in five is held out of learning."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality").filter(_fold(5) != 0)
+    scored = score_quality(docs, docs.join(labels.dropDuplicates(["doc_id"]), "doc_id"))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; one fold in three is held out of learning."""
+    docs = read_table(spark, folder, "documents")
+    found = identify_languages(docs.select("doc_id", "text"), docs.filter(_fold(3) != 1))
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    return main_texts(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +94,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                          "offset")
 
 
+def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and positions by kind."""
+    found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    by_kind = F.concat(*[F.array_sort(_of_kind(F.concat("sure_spans", "more_spans"), kind)) for kind in KINDS])
+    return found.select("doc_id", *[_count("sure_spans", k) for k in KINDS],
+                        F.sha2(_listed(F.col("sure_spans")), 256).alias("base_sha256"), _listed(by_kind).alias("spans"))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is taken from benchmark texts."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
