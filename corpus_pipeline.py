@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voyage_ledger.llm.decontaminate import find_contamination
-from voyage_ledger.llm.line_rules import clean_lines
+from voyage_ledger.llm.line_rules import passing_documents
 from voyage_ledger.llm.near_dedup import drop_near_duplicates
 from voyage_ledger.llm.packing import pack_documents
 from voyage_ledger.llm.queries import read_table, vocabulary
@@ -29,7 +29,7 @@ def _with_text(docs: DataFrame, like: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes out failed lines and drops documents that lose too much."""
-    kept = clean_lines(docs).filter("kept")
+    kept = passing_documents(docs)
     return _with_text(kept.withColumn("text", F.col("clean_text")), docs)
 
 

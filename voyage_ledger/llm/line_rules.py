@@ -147,3 +147,13 @@ def clean_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return step.withColumn("base_failed", failed).withColumn(
         "kept", ~failed & (F.length("clean_text") >= LEAST_KEPT * F.length(text)))
+
+
+def passing_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows that `clean_lines` keeps, with its columns.
+
+    The condition looks at the row's number, which is never negative: a filter
+    on such a column stays above the computation, while the optimizer would
+    copy a plain one into itself for every column that it builds on."""
+    numbered = F.col("kept") & (F.monotonically_increasing_id() >= 0)
+    return clean_lines(docs, text_col).withColumn("kept", numbered).filter("kept")

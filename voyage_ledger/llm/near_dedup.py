@@ -14,7 +14,7 @@ that has most company over all buckets, so a large group of copies costs one
 pair per member.  Every pair is confirmed on the full sets, and confirmed
 pairs are joined by union-find inside the tasks and by component contraction
 across them.  Members of a bucket that are still apart are then compared with
-each other, so no link between bucket members is missed.
+each other, block by block, so no link between bucket members is missed.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ from voyage_ledger.session import ensure_checkpoint_dir
 #: 0.8 share no band with a probability of about 1e-7.
 SLOTS = 211
 BAND = 5
+#: Size of the blocks in which what the hubs leave apart is compared.
+BLOCK_SHINGLES, BLOCK_ROWS = 1_000_000, 1500
 _U = np.uint64
 
 
@@ -73,13 +75,6 @@ def _bands(table: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _sketches(table: np.ndarray) -> np.ndarray:
-    """One bit per slot, packed into four integers, to estimate similarity."""
-    bits = np.zeros((len(table), 256), dtype=np.uint8)
-    bits[:, :SLOTS] = (mix(table.astype(np.uint64)) & _U(1)).astype(np.uint8)
-    return np.packbits(bits, axis=1).view(np.int64)
-
-
 def _describe(size: int):
     """Texts to signature rows; `key` and `text` in, no text out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,14 +90,12 @@ def _describe(size: int):
                 full = counts > 0
                 keys = _bands(table)
                 per = np.concatenate(([0], np.cumsum(np.where(full, keys.shape[1], 0))))
-                four = np.concatenate(([0], np.cumsum(np.full(n, 4))))
                 carried = batch.slice(piece.first, n)
                 yield pa.RecordBatch.from_arrays(
                     [carried["id"], carried["key"], pa.array(counts, pa.int64()),
                      pa.array([r.tobytes() for r in raw], pa.binary()),
-                     ragged(keys[full].view(np.int64).ravel(), per, pa.int64()),
-                     ragged(_sketches(table).ravel(), four, pa.int64())],
-                    names=["id", "key", "n_shingles", "set_id", "bands", "sketch"])
+                     ragged(keys[full].view(np.int64).ravel(), per, pa.int64())],
+                    names=["id", "key", "n_shingles", "set_id", "bands"])
     return run
 
 
@@ -160,6 +153,64 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
         _confirm(size, percent), "a long, b long").checkpoint(eager=True)
 
 
+def _compare_blocks(size: int, percent: int):
+    """One block, or two, of a cluster to the links between members that share
+    a bucket and have different components; sets are compared as bit masks."""
+    def run(table: pa.Table) -> pa.Table:
+        nodes, components = table["node"].to_numpy(), table["component"].to_numpy()
+        sets: list[np.ndarray] = []
+        for piece in slices(table["text"]):
+            values, first = shingle_sets(find_words(piece), size)
+            sets += [values[first[i] : first[i + 1]] for i in range(len(first) - 1)]
+        known = np.unique(np.concatenate(sets))
+        masks = []
+        for own in sets:
+            bits = np.zeros(len(known), dtype=np.uint8)
+            bits[np.searchsorted(known, own)] = 1
+            masks.append(int.from_bytes(np.packbits(bits).tobytes()))
+        bands = np.stack([np.asarray(x.values) for x in table["bands"]])
+        blocks, pair = table["block"].to_numpy(), (table["one"][0].as_py(), table["two"][0].as_py())
+        groups = UnionFind()
+        for i in range(len(nodes)):
+            near = (bands[i + 1 :] == bands[i]).any(axis=1) & (components[i + 1 :] != components[i])
+            if pair[0] != pair[1]:
+                near &= blocks[i + 1 :] != blocks[i]
+            for j in (np.flatnonzero(near) + i + 1).tolist():
+                both = (masks[i] & masks[j]).bit_count()
+                if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
+                    groups.join(int(nodes[i]), int(nodes[j]))
+        found = sorted(groups.parent)
+        return pa.table({"a": pa.array(found, pa.int64()), "b": pa.array([groups.find(x) for x in found], pa.int64())})
+    return run
+
+
+def _links_left(met: DataFrame, labels: DataFrame, leaders: DataFrame, texts: DataFrame, size: int,
+                percent: int) -> DataFrame:
+    """Links between members of a bucket that the hubs have not brought together.
+
+    Buckets that still hold several components are gathered into clusters that
+    share no bucket with each other.  A cluster is cut into blocks of bounded
+    size, and each pair of blocks is compared in one task, which returns only
+    the links that hold."""
+    apart = met.join(labels, "node", "left").select(
+        "bucket", "node", F.coalesce("component", "node").alias("component"))
+    open_buckets = apart.groupBy("bucket").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.min("node").alias("least")).filter("x <> y")
+    left = apart.join(open_buckets.select("bucket", "least"), "bucket").checkpoint(eager=True)
+    clusters = component_labels(left, "node", "least").withColumnRenamed("component", "cluster")
+    rows = (left.select("node", "component").distinct().join(clusters, "node").join(leaders, "node")
+            .checkpoint(eager=True))
+    blocks = rows.groupBy("cluster").agg(F.greatest(
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count(F.lit(1)) / BLOCK_ROWS)).cast("int").alias("blocks"))
+    placed = rows.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    sent = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "cluster", "node", "component", "bands", "block", F.least("block", "other").alias("one"),
+        F.greatest("block", "other").alias("two"))
+    involved = keep_matching(texts, rows.select(F.col("node").alias("key")), "key").dropDuplicates(["key"])
+    return sent.join(involved.withColumnRenamed("key", "node"), "node").groupBy("cluster", "one", "two").applyInArrow(
+        _compare_blocks(size, percent), "a long, b long").checkpoint(eager=True)
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
                           percent: int = 80) -> DataFrame:
     """(id, n_shingles, component_id, kept, text_key) for every row of `docs`.
@@ -178,12 +229,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     id_type = docs.schema[id_col].dataType.simpleString()
     described = rows.mapInArrow(
         _describe(shingle_words),
-        f"id {id_type}, key long, n_shingles long, set_id binary, bands array<long>, sketch array<long>",
+        f"id {id_type}, key long, n_shingles long, set_id binary, bands array<long>",
     ).checkpoint(eager=True)
     filled = described.filter("n_shingles > 0")
     classes = filled.groupBy("set_id").agg(F.min("key").alias("node"), F.min("id").alias("least_id"))
     leaders = filled.join(classes.select("node"), filled["key"] == F.col("node")).select(
-        "node", "bands", "sketch").dropDuplicates(["node"]).checkpoint(eager=True)
+        "node", "bands", "n_shingles").dropDuplicates(["node"]).checkpoint(eager=True)
     slots = leaders.select(F.explode("bands").alias("bucket"), "node")
     shared = slots.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     met = keep_matching(slots, shared.checkpoint(eager=True), "bucket").checkpoint(eager=True)
@@ -197,21 +248,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = _confirmed(pairs, texts, shingle_words, percent)
     labels = component_labels(links, "a", "b").checkpoint(eager=True)
 
-    apart = met.join(labels, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component"))
-    open_buckets = apart.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-    left = keep_matching(apart, open_buckets.select("bucket").checkpoint(eager=True), "bucket").join(
-        leaders.select("node", "sketch"), "node")
-    one, two = left.alias("one"), left.alias("two")
-    # Slots of sets of similarity s differ in a bit with probability (1 - s) / 2;
-    # the margin of 0.2 in s is five standard deviations.
-    most = int(SLOTS * (1.2 - percent / 100) / 2)
-    differing = sum((F.bit_count(F.col("one.sketch")[k].bitwiseXOR(F.col("two.sketch")[k])) for k in range(4)), F.lit(0))
-    more = one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.component") < F.col("two.component"))
-                    & (differing <= most)).select(
-        F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
-    more = more.join(pairs, ["a", "b"], "left_anti")
-    extra = _confirmed(more, texts, shingle_words, percent)
+    extra = _links_left(met, labels, leaders, texts, shingle_words, percent)
     if not extra.isEmpty():
         labels = component_labels(links.unionByName(extra), "a", "b").checkpoint(eager=True)
 
