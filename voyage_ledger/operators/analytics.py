@@ -312,14 +312,14 @@ def tce_quantiles_by_route(star: DataFrame, accuracy: int = 10000) -> DataFrame:
              F.col("_q")[2].alias("p75_tce"))
 
 
-def approx_distinct_vessels_per_port(staged_port_costs: DataFrame, staged_voyages: DataFrame,
-                                     rsd: float = 0.01) -> DataFrame:
-    """Port-cost lines per port and an approximate count of distinct hulls
-    calling there (HyperLogLog++ sketches, no distinct shuffle)."""
+def approx_distinct_vessels_per_port(staged_port_costs: DataFrame, staged_voyages: DataFrame) -> DataFrame:
+    """Port-cost lines per port and the number of distinct hulls calling there.
+    Lines are first counted per port and hull, so a busy port is spread over
+    many tasks and the count is exact."""
     j = staged_port_costs.select("voyage_id", "port").join(
         staged_voyages.select("voyage_id", "imo_number"), "voyage_id")
-    return j.groupBy("port").agg(F.count(F.lit(1)).alias("calls"),
-                                 F.approx_count_distinct("imo_number", rsd).alias("vessels"))
+    return j.groupBy("port", "imo_number").agg(F.count(F.lit(1)).alias("calls")).groupBy("port").agg(
+        F.sum("calls").alias("calls"), F.count("imo_number").alias("vessels"))
 
 
 def top_ports_by_calls(staged_port_costs: DataFrame, k: int = 20) -> DataFrame:

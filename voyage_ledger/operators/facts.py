@@ -128,14 +128,16 @@ def voyage_base(staged_voyages: DataFrame, staged_invoices: DataFrame, laytime:
         .join(cargoes.select("cargo_grade", "cargo_id"), "cargo_grade", "left")
     )
     reasons = [
-        F.when(F.coalesce(F.col("invoices"), F.lit(0)) != 1, F.lit("invoice count is not one")),
-        F.when(F.coalesce(F.col("statements"), F.lit(0)) != 1, F.lit("statement count is not one")),
-        F.when((F.col("statements") == 1) & F.col("lay_amount").isNull(), F.lit("no usable laytime amount")),
-        F.when((F.col("statements") == 1) & F.col("lay_nor").isNull(), F.lit("no notice of readiness")),
-        F.when((F.col("statements") == 1) & F.col("lay_net_hours").isNull(), F.lit("no net hours")),
-        *[F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in REQUIRED_VOYAGE_FIELDS],
+        F.when(F.col("invoices").isNull(), F.lit("no_invoice")),
+        F.when(F.col("invoices") > 1, F.lit("several_invoices")),
+        F.when(F.col("statements").isNull(), F.lit("no_laytime")),
+        F.when(F.col("statements") > 1, F.lit("several_laytimes")),
+        F.when((F.col("statements") == 1) & F.col("lay_amount").isNull(), F.lit("no_usable_amount")),
+        F.when((F.col("statements") == 1) & F.col("lay_nor").isNull(), F.lit("no_nor_tendered")),
+        F.when((F.col("statements") == 1) & F.col("lay_net_hours").isNull(), F.lit("no_net_hours")),
+        *[F.when(F.col(c).isNull(), F.lit(f"no_{c}")) for c in REQUIRED_VOYAGE_FIELDS],
         F.when(F.coalesce(F.col("port_lines"), F.lit(0)) != F.coalesce(F.col("known_lines"), F.lit(0)),
-               F.lit("port-cost line in unknown currency")),
+               F.lit("unknown_currency")),
     ]
     return j.select(
         "*",

@@ -285,13 +285,6 @@ def best_match(attached_positions: DataFrame, staged_voyages: DataFrame,
     )
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def link_positions(attached_positions: DataFrame, staged_voyages: DataFrame,
                    threshold: int = config.MATCH_THRESHOLD,
                    weights: Mapping[str, int] = config.MATCH_WEIGHTS,

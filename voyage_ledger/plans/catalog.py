@@ -2,8 +2,8 @@
 
 Each function takes a Spark session and the folder holding the raw tables
 and returns a lazy DataFrame with the query's columns.  They share one
-`Workbench` per (session, folder), so composed plans reuse the same
-operator graph.
+`Workbench` per session and folder for as long as the folder's files stay as
+they are; once a file has changed, the next query starts from the new ones.
 """
 
 from __future__ import annotations
@@ -12,18 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voyage_ledger import config
-from voyage_ledger.operators import analytics, cleaning, linkage, quality, reports
+from voyage_ledger.operators import analytics, cleaning, dropped, facts, linkage, quality, reports
 from voyage_ledger.plans.workbench import Workbench
+from voyage_ledger.session import files_below
 from voyage_ledger.sources import broker, sheets
+from voyage_ledger.sources.tables import RAW_TABLE_NAMES
 
-_BENCHES: dict[tuple[int, str], Workbench] = {}
+_BENCHES: dict[tuple[str, str], tuple[list, Workbench]] = {}
 
 
 def workbench(spark: SparkSession, source_dir: str) -> Workbench:
-    key = (id(spark), source_dir)
-    if key not in _BENCHES:
-        _BENCHES[key] = Workbench(spark, source_dir)
-    return _BENCHES[key]
+    key = (spark.sparkContext.applicationId, source_dir)
+    root = source_dir.rstrip("/")
+    files = [f for name in RAW_TABLE_NAMES for f in files_below(spark, f"{root}/{name}.parquet")]
+    if key not in _BENCHES or _BENCHES[key][0] != files:
+        _BENCHES[key] = files, Workbench(spark, source_dir)
+    return _BENCHES[key][1]
 
 
 def _wb(spark: SparkSession, source_dir: str) -> Workbench:
@@ -311,6 +315,16 @@ def check_references(spark, source_dir):
     )
 
 
+def unsound_voyages(spark, source_dir):
+    return facts.unsound_voyages(_wb(spark, source_dir).voyage_base)
+
+
+def dropped_inputs(spark, source_dir):
+    wb = _wb(spark, source_dir)
+    return dropped.dropped_inputs(wb.raw["tracker_rows"], wb.raw["broker_feed"], wb.stage_port_costs, wb.stage_laytime,
+                                  wb.latest_claim)
+
+
 def fact_warnings(spark, source_dir):
     wb = _wb(spark, source_dir)
     return quality.fact_warnings(wb.voyage_legs, wb.enrich_voyages, wb.stage_voyages, wb.dim_vessel)
@@ -458,7 +472,7 @@ def clean_all(spark, source_dir):
 def build_mart(spark, source_dir):
     from voyage_ledger.plans import jobs
 
-    return jobs.build_mart(spark, source_dir, _job_dir(spark, "mart", source_dir), version="current-build")
+    return jobs.build_mart(spark, source_dir, _job_dir(spark, "mart", source_dir))
 
 
 def quality_gates(spark, source_dir):

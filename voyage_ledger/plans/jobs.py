@@ -15,9 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voyage_ledger.operators import cleaning, facts, linkage, quality, reports
+from voyage_ledger.operators import cleaning, dropped, facts, quality, reports
 from voyage_ledger.plans import catalog
 from voyage_ledger.plans.workbench import Workbench
+from voyage_ledger.session import files_below
 from voyage_ledger.sources import broker
 from voyage_ledger.sources.exports import write_export_csv, write_export_json
 
@@ -34,8 +35,8 @@ def clean_all(spark: SparkSession, source_dir: str, cleaned_dir: str, fmt: str =
 
     Writes cleaned voyages, laytime statements with usable amounts, port
     costs and open positions as CSV; vessels, invoices, stems and flat rates
-    as read; broker messages as JSON lines; and quarantines statements
-    without a usable amount and malformed broker lines.  Returns (output,
+    as read; broker messages as JSON lines; and `_quarantine`, which
+    lists every dropped record with the reason.  Returns (output,
     rows) counted from the written files.
     """
     wb = Workbench(spark, source_dir, fmt)
@@ -55,14 +56,8 @@ def clean_all(spark: SparkSession, source_dir: str, cleaned_dir: str, fmt: str =
     for name, df in csv_outputs.items():
         write_export_csv(df, f"{out}/{name}")
     write_export_json(broker.read_broker_messages(wb.raw["broker_feed"]), f"{out}/broker_messages")
-    quarantine = (
-        linkage.statements_without_amount(wb.stage_laytime, wb.latest_claim)
-        .select(F.lit("laytime_statements").alias("source"), F.col("laytime_id").alias("ref"), "reason")
-        .unionByName(broker.quarantined_broker_lines(wb.raw["broker_feed"]).select(
-            F.lit("broker_feed").alias("source"),
-            F.concat_ws(":", "feed_file", F.col("line_no").cast("string")).alias("ref"), "reason"))
-    )
-    quarantine.write.mode("overwrite").parquet(f"{out}/_quarantine")
+    dropped.dropped_inputs(wb.raw["tracker_rows"], wb.raw["broker_feed"], wb.stage_port_costs, wb.stage_laytime,
+                           wb.latest_claim).write.mode("overwrite").parquet(f"{out}/_quarantine")
     written = {name: spark.read.option("header", True).option("escape", '"').option("multiLine", True)
                .csv(f"{out}/{name}") for name in csv_outputs}
     written["broker_messages"] = spark.read.json(f"{out}/broker_messages")
@@ -109,13 +104,23 @@ def quality_gates(spark: SparkSession, source_dir: str, report_dir: str | None =
     return summarize_checks(spark, details)
 
 
+def _published(spark: SparkSession, mart_dir: str) -> list[tuple[int, str]]:
+    """(number, version) of every publication so far."""
+    marker = f"{mart_dir.rstrip('/')}/_current"
+    if not files_below(spark, marker):
+        return []
+    return [(int(n), version) for n, _, version in (r[0].partition(" ") for r in spark.read.text(marker).collect())]
+
+
 def current_version(spark: SparkSession, mart_dir: str) -> str | None:
-    """The version folder named current by the marker, if any."""
-    try:
-        rows = spark.read.text(f"{mart_dir.rstrip('/')}/_current").collect()
-    except Exception:
-        return None
-    return rows[0][0].strip() if rows else None
+    """The version published last, if any.  A marker that exists but can't be
+    read is an error, never an empty mart."""
+    return max(_published(spark, mart_dir), default=(0, None))[1]
+
+
+def new_version() -> str:
+    """A name that no earlier version has."""
+    return f"v{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 def read_mart(spark: SparkSession, mart_dir: str, table: str) -> DataFrame:
@@ -126,8 +131,10 @@ def read_mart(spark: SparkSession, mart_dir: str, table: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, mart_dir: str, version: str) -> None:
-    """Name `version` current; the marker is one small file written last."""
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
+    """Name `version` current.  The marker only ever gains a small file, which
+    appears whole or not at all, so a stop leaves the version before current."""
+    number = max(_published(spark, mart_dir), default=(0, ""))[0] + 1
+    spark.createDataFrame([(f"{number} {version}",)], "value string").coalesce(1).write.mode("append").text(
         f"{mart_dir.rstrip('/')}/_current")
 
 
@@ -141,8 +148,10 @@ def build_mart(spark: SparkSession, source_dir: str, mart_dir: str, fmt: str = "
     failed fact gate stops the build before the new version is published.
     """
     root = mart_dir.rstrip("/")
-    version = version or f"v{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+    version = version or new_version()
     vdir = f"{root}/{version}"
+    if files_below(spark, vdir):
+        raise FileExistsError(f"{vdir} holds an earlier version")
     clean_all(spark, source_dir, f"{vdir}/cleaned", fmt)
     wb = catalog.workbench(spark, source_dir) if fmt == "parquet" else Workbench(spark, source_dir, fmt)
     for name in STAGED_TABLES:

@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voyage_ledger.plans.jobs import current_version, publish
+from voyage_ledger.plans.jobs import current_version, new_version, publish
 from voyage_ledger.plans.workbench import Workbench
+from voyage_ledger.session import files_below
 from voyage_ledger.sources.tables import RawTables
 
 _DIM_KEYS = {
@@ -53,10 +54,14 @@ def _remap(legs: DataFrame, batch_dim: DataFrame, merged_dim: DataFrame, id_col:
     return legs
 
 
-def merge_voyage_legs(spark: SparkSession, mart_dir: str, batch: RawTables, version: str) -> DataFrame:
-    """Merge one batch into the mart at `mart_dir` and publish it as
-    `version`.  Returns the merged leg fact."""
+def merge_voyage_legs(spark: SparkSession, mart_dir: str, batch: RawTables, version: str | None = None) -> DataFrame:
+    """Merge one batch into the mart at `mart_dir` and publish it as `version`,
+    by default under a new name; a folder that holds files is never written
+    to.  Returns the merged leg fact."""
     root = mart_dir.rstrip("/")
+    version = version or new_version()
+    if files_below(spark, f"{root}/{version}"):
+        raise FileExistsError(f"{root}/{version} holds an earlier version")
     cur = current_version(spark, root)
     wb = Workbench(spark, raw=batch)
     legs = wb.voyage_legs

@@ -12,15 +12,12 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
     """Settings the jobs rely on: adaptive execution (runtime broadcast of
     small sides, partition coalescing, skew-join splitting), UTC session time
-    and no web UI.  Constraint propagation is off: on the wide leg and
-    staging projections it costs seconds of optimizer time per join and only
-    adds not-null filters the plans do not need."""
+    and no web UI."""
     return (
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.constraintPropagation.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -58,6 +55,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def files_below(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, size, time of change) of every file at or below `path`, in any
+    file system that Spark reads; nothing if it does not exist."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    if system.exists(where):
+        files = system.listFiles(where, True)
+        while files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(found)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for a job's own outputs under the shared checkpoint folder."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/voyage-ledger/{name}"

@@ -18,7 +18,11 @@ _SCHEMA = ", ".join(f"`{k}` string" for k in MESSAGE_KEYS)
 
 def _parsed(feed: DataFrame) -> DataFrame:
     line = F.col("line")
-    keys = F.json_object_keys(line)
+    # Inside a list the line must be exactly one object: a second one, or text
+    # before or after it, makes another list or none.
+    listed = F.from_json(F.concat(F.lit('{"lines":['), line, F.lit('],"end":1}')),
+                         "lines array<map<string,string>>, end int", {"allowSingleQuotes": "false"})
+    keys = F.when((F.size(listed["lines"]) == 1) & (listed["end"] == 1), F.map_keys(listed["lines"][0]))
     missing = F.filter(F.array(*[F.lit(k) for k in MESSAGE_KEYS]), lambda k: ~F.array_contains(keys, k))
     blank = strip(line) == ""
     reason: Column = (

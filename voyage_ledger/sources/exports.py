@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Stands for NULL in written exports, so that empty text stays empty text.
+NULL_TEXT = "\\N"
+
+
 def read_export_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """A header CSV export read as text with a declared schema.
 
@@ -24,7 +28,7 @@ def read_export_csv(spark: SparkSession, path: str, schema: T.StructType, multi_
     # not matter and a declared column the export lacks is NULL.
     raw = (
         spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE").csv(path)
+        .option("mode", "PERMISSIVE").option("nullValue", NULL_TEXT).csv(path)
     )
     present = set(raw.columns)
     df = raw.select(*[F.col(f"`{f.name}`") if f.name in present else F.lit(None).cast("string").alias(f.name)
@@ -39,9 +43,11 @@ def read_export_csv(spark: SparkSession, path: str, schema: T.StructType, multi_
 
 
 def write_export_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
-    """Write a cleaned text export as header CSV, replacing an earlier one."""
+    """Write a cleaned text export as header CSV, replacing an earlier one.
+    Spaces around a value stay, and NULL is written as NULL_TEXT."""
     out = df.select(*columns) if columns else df
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    out.write.mode("overwrite").option("header", True).option("escape", '"').option("nullValue", NULL_TEXT).option(
+        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def write_export_json(df: DataFrame, path: str) -> None:

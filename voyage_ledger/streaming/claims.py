@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from voyage_ledger import config
 from voyage_ledger.operators.staging import stage_demurrage_claims
+from voyage_ledger.session import files_below
 from voyage_ledger.sources.sheets import normalized_cells
 from voyage_ledger.sources.tables import RAW_SCHEMAS
 from voyage_ledger.streaming.common import read_upserted, run_to_end, write_batch
@@ -40,10 +41,9 @@ def start_claims_stream(spark: SparkSession, tracker_path: str, out_dir: str, av
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.filter(F.col("sheet") == config.CLAIMS_SHEET).select("workbook", "sheet", "row_no", "cells")
-        try:
+        earlier = spark.createDataFrame([], _HEADER_SCHEMA)
+        if files_below(spark, f"{root}/headers"):
             earlier = spark.read.parquet(f"{root}/headers").filter(F.col("batch_id") < batch_id).drop("batch_id")
-        except Exception:
-            earlier = spark.createDataFrame([], _HEADER_SCHEMA)
         write_batch(_header_rows(batch), f"{root}/headers", batch_id)
         # Header rows of earlier batches make this batch's rows readable.
         claims = stage_demurrage_claims(batch.unionByName(earlier))
