@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voyage_ledger.llm.tokens import Encoder
+from voyage_ledger.llm.tokens import shared_encoder
 from voyage_ledger.llm.words import slices
 
 WINDOW = 4096
@@ -72,10 +72,8 @@ class Packer:
 
 
 def _pack(vocabulary, window: int):
-    encoders: list[Encoder] = []
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoders[:] = encoders or [Encoder(vocabulary.value)]
+        encoder = shared_encoder(vocabulary.value)
         packer, names, sizes = Packer(window), [], []
         sequence = TaskContext.get().partitionId() << 40
         out: list[tuple] = []
@@ -100,7 +98,7 @@ def _pack(vocabulary, window: int):
             id_type = batch["id"].type
             own = batch["id"].to_pylist()
             for piece in slices(batch["text"], 4 << 20):
-                ids, first = encoders[0].encode(piece)
+                ids, first = encoder.encode(piece)
                 for i in range(len(first) - 1):
                     tokens = np.append(ids[first[i] : first[i + 1]], np.uint32(END_OF_TEXT))
                     row = len(names)

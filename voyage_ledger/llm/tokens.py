@@ -1,4 +1,4 @@
-"""Token ids of many texts, with each distinct word encoded once per task.
+"""Token ids of many texts, with each distinct word encoded once per worker.
 
 The vocabulary splits texts before it merges letters, and never across the
 places where this module cuts: at spaces, around digits, and between ASCII
@@ -8,6 +8,7 @@ those of its pieces in order, and frequent pieces are looked up.
 
 from __future__ import annotations
 
+import functools
 import os
 
 import numpy as np
@@ -96,3 +97,9 @@ class Encoder:
         found = [np.array(self.tokenizer.encode(raw[a:b].decode(), add_special_tokens=False).ids, dtype=np.uint32)
                  for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         return np.concatenate(found), np.concatenate(([0], np.cumsum([len(x) for x in found])))
+
+
+@functools.lru_cache(maxsize=1)
+def shared_encoder(vocabulary: str) -> Encoder:
+    """The encoder of this process, which later tasks take over with its memory."""
+    return Encoder(vocabulary)
