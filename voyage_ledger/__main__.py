@@ -22,9 +22,9 @@ from voyage_ledger.session import configure
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="voyage_ledger")
     parser.add_argument("job", choices=["clean", "build", "reports", "checks"])
-    parser.add_argument("--input", required=True, help="landing folder holding <table>.parquet")
+    parser.add_argument("--input", required=True, help="landing folder holding <table>.parquet, or a folder of exports")
     parser.add_argument("--output", required=True, help="output folder of the job")
-    parser.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="raw table format")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="csv: land <table>.csv, *.xlsx and *.jsonl exports first")
     parser.add_argument("--version", default=None, help="mart version name (build)")
     parser.add_argument("--lenient", action="store_true", help="publish the mart even if a fact gate fails")
     args = parser.parse_args(argv)
@@ -35,9 +35,9 @@ def main(argv: list[str] | None = None) -> None:
         result = jobs.build_mart(spark, args.input, args.output, args.format, strict=not args.lenient,
                                  version=args.version)
     elif args.job == "reports":
-        result = jobs.voyage_reports(spark, args.input, args.output)
+        result = jobs.voyage_reports(spark, jobs.landed(spark, args.input, args.format, args.output), args.output)
     else:
-        result = jobs.quality_gates(spark, args.input, args.output)
+        result = jobs.quality_gates(spark, jobs.landed(spark, args.input, args.format, args.output), args.output)
     result.show(100, truncate=False)
 
 

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from voyage_ledger.operators import cleaning, dropped, facts, quality, reports
 from voyage_ledger.plans import catalog
-from voyage_ledger.plans.workbench import Workbench
 from voyage_ledger.session import files_below
 from voyage_ledger.sources import broker
 from voyage_ledger.sources.exports import write_export_csv, write_export_json
+from voyage_ledger.sources.landing import land_exports
 
 
 def _counts(spark: SparkSession, key: str, written: dict[str, DataFrame]) -> DataFrame:
@@ -30,6 +30,16 @@ def _counts(spark: SparkSession, key: str, written: dict[str, DataFrame]) -> Dat
     return spark.range(1).select(F.inline(F.array(*parts)))
 
 
+def landed(spark: SparkSession, source_dir: str, fmt: str, out_dir: str) -> str:
+    """The landing folder to read: `source_dir` itself, or with `fmt` "csv" a
+    new folder below `out_dir` that its exports are landed in."""
+    if fmt == "parquet":
+        return source_dir
+    if fmt == "csv":
+        return land_exports(spark, source_dir, f"{out_dir.rstrip('/')}/_landing/{new_version()}")
+    raise ValueError(f"unsupported raw format {fmt!r}")
+
+
 def clean_all(spark: SparkSession, source_dir: str, cleaned_dir: str, fmt: str = "parquet") -> DataFrame:
     """Raw exports, tracker sheets and broker feed to the cleaned layer.
 
@@ -39,7 +49,7 @@ def clean_all(spark: SparkSession, source_dir: str, cleaned_dir: str, fmt: str =
     lists every dropped record with the reason.  Returns (output,
     rows) counted from the written files.
     """
-    wb = Workbench(spark, source_dir, fmt)
+    wb = catalog.workbench(spark, landed(spark, source_dir, fmt, cleaned_dir))
     out = cleaned_dir.rstrip("/")
     lay = wb.laytime_with_claims.filter(F.col("amount_usd").isNotNull()).drop(
         "stated_amount_usd", "claimed_usd", "agreed_usd", "claim_status")
@@ -152,8 +162,9 @@ def build_mart(spark: SparkSession, source_dir: str, mart_dir: str, fmt: str = "
     vdir = f"{root}/{version}"
     if files_below(spark, vdir):
         raise FileExistsError(f"{vdir} holds an earlier version")
-    clean_all(spark, source_dir, f"{vdir}/cleaned", fmt)
-    wb = catalog.workbench(spark, source_dir) if fmt == "parquet" else Workbench(spark, source_dir, fmt)
+    source_dir = landed(spark, source_dir, fmt, vdir)
+    clean_all(spark, source_dir, f"{vdir}/cleaned")
+    wb = catalog.workbench(spark, source_dir)
     for name in STAGED_TABLES:
         getattr(wb, name).write.mode("overwrite").parquet(f"{vdir}/staging/{name}")
     broker.read_broker_messages(wb.raw["broker_feed"]).write.mode("overwrite").parquet(

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voyage_ledger.operators.sequence import dense_number
 from voyage_ledger.plans.jobs import current_version, new_version, publish
 from voyage_ledger.plans.workbench import Workbench
 from voyage_ledger.session import files_below
@@ -81,9 +82,10 @@ def merge_voyage_legs(spark: SparkSession, mart_dir: str, batch: RawTables, vers
         # Replaced legs keep their id; new legs are numbered after the maximum.
         old_ids = old.select("voyage_id", F.col("leg_id").alias("_old_id"))
         start = old.select(F.coalesce(F.max("leg_id"), F.lit(0))).scalar()
-        legs = legs.join(old_ids, "voyage_id", "left")
-        fresh = F.row_number().over(Window.partitionBy(F.col("_old_id").isNull()).orderBy("leg_id"))
-        legs = legs.withColumn("leg_id", F.coalesce(F.col("_old_id"), start + fresh).cast("long")).drop("_old_id")
+        legs = legs.join(old_ids, "voyage_id", "left").checkpoint(eager=True)
+        known = legs.filter(F.col("_old_id").isNotNull()).withColumn("leg_id", F.col("_old_id"))
+        fresh = dense_number(legs.filter(F.col("_old_id").isNull()), "leg_id", "_n").withColumn("leg_id", start + F.col("_n"))
+        legs = known.select(*cols).unionByName(fresh.select(*cols))
         merged = kept.unionByName(legs.select(*cols))
         vessels = (spark.read.parquet(f"{root}/{cur}/dim_vessel")
                    .join(wb.dim_vessel.select("imo_number"), "imo_number", "left_anti").unionByName(wb.dim_vessel))

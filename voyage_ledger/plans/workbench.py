@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from voyage_ledger.operators import cleaning, dimensions, facts, linkage, staging
+from voyage_ledger.operators.joins import broadcast_if_small
 from voyage_ledger.session import ensure_checkpoint_dir
 from voyage_ledger.sources.tables import RawTables
 
@@ -46,6 +47,10 @@ class Workbench:
             self._kept.append(df)
         return df
 
+    def _dimension(self, df: DataFrame) -> DataFrame:
+        """A finished dimension; joining one of bounded size moves no facts."""
+        return broadcast_if_small(self._keep(df))
+
     def release(self) -> None:
         """Drop every table this workbench kept."""
         for df in self._kept:
@@ -134,20 +139,20 @@ class Workbench:
     # -- dimensions ----------------------------------------------------------
     @cached_property
     def dim_port(self) -> DataFrame:
-        return self._keep(dimensions.dim_port(self.stage_voyages, self.stage_bunker_stems, self.stage_port_costs,
-                                   self.backfill_positions))
+        return self._dimension(dimensions.dim_port(self.stage_voyages, self.stage_bunker_stems, self.stage_port_costs,
+                                                   self.backfill_positions))
 
     @cached_property
     def dim_vessel(self) -> DataFrame:
-        return self._keep(dimensions.dim_vessel(self.stage_vessels))
+        return self._dimension(dimensions.dim_vessel(self.stage_vessels))
 
     @cached_property
     def dim_charterer(self) -> DataFrame:
-        return self._keep(dimensions.dim_charterer(self.stage_voyages))
+        return self._dimension(dimensions.dim_charterer(self.stage_voyages))
 
     @cached_property
     def dim_cargo(self) -> DataFrame:
-        return self._keep(dimensions.dim_cargo(self.stage_voyages))
+        return self._dimension(dimensions.dim_cargo(self.stage_voyages))
 
     @cached_property
     def dim_date(self) -> DataFrame:
