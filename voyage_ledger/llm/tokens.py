@@ -41,26 +41,26 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[int, int] = {}
-        self.lengths = np.zeros(1 << 16, dtype=np.int64)
-        self.starts = np.zeros(1 << 16, dtype=np.int64)
-        self.ids = np.zeros(1 << 18, dtype=np.uint32)
-        self.used = 0
+        #: Hashes of the known pieces, sorted, and where the ids of each lie.
+        self.keys = np.zeros(0, dtype=np.uint64)
+        self.starts, self.lengths = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int32)
+        self.ids = np.zeros(0, dtype=np.uint32)
 
-    def _learn(self, key: int, piece: bytes) -> int:
+    def _ids(self, piece: bytes) -> list[int]:
         if piece.isalpha() and piece.isascii():
-            ids = [t.id for t in self.tokenizer.model.tokenize(piece.decode().lower())]
-        else:
-            ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
-        n = self.number[key] = len(self.number)
-        if n == len(self.lengths):
-            self.lengths, self.starts = (np.concatenate((x, np.zeros_like(x))) for x in (self.lengths, self.starts))
-        while self.used + len(ids) > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-        self.ids[self.used : self.used + len(ids)] = ids
-        self.starts[n], self.lengths[n] = self.used, len(ids)
-        self.used += len(ids)
-        return n
+            return [t.id for t in self.tokenizer.model.tokenize(piece.decode().lower())]
+        return self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+
+    def _learn(self, keys: np.ndarray, pieces: list[bytes]) -> None:
+        """Remembers new pieces, which come in the order of their hashes."""
+        found = [np.array(self._ids(piece), dtype=np.uint32) for piece in pieces]
+        lengths = np.array([len(x) for x in found], dtype=np.int32)
+        starts = len(self.ids) + np.cumsum(lengths) - lengths
+        at = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, at, keys)
+        self.starts = np.insert(self.starts, at, starts)
+        self.lengths = np.insert(self.lengths, at, lengths)
+        self.ids = np.concatenate((self.ids, *found))
 
     def encode(self, piece: Slice) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice, and for each text where its own begin."""
@@ -70,7 +70,7 @@ class Encoder:
         raw = data.tobytes()
         if any(s in raw for s in self.specials):
             return self._encode_plainly(raw, offsets)
-        if len(self.number) > self.MOST_PIECES:
+        if len(self.keys) > self.MOST_PIECES:
             self._forget()
         kind = _KIND[data]
         begins = np.ones(len(data), dtype=bool)
@@ -82,12 +82,10 @@ class Encoder:
         starts, stops = starts[full], stops[full]
         hashes = hash_ranges(data, starts, stops)
         distinct, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
-        get = self.number.get
-        numbers = np.empty(len(distinct), dtype=np.int64)
-        for i, key in enumerate(distinct.tolist()):
-            n = get(key)
-            numbers[i] = self._learn(key, raw[starts[sample[i]] : stops[sample[i]]]) if n is None else n
-        pieces = numbers[which]
+        new = np.searchsorted(self.keys, distinct) == np.searchsorted(self.keys, distinct, side="right")
+        if new.any():
+            self._learn(distinct[new], [raw[a:b] for a, b in zip(starts[sample[new]], stops[sample[new]], strict=True)])
+        pieces = np.searchsorted(self.keys, distinct)[which]
         lengths = self.lengths[pieces]
         ends = np.concatenate(([0], np.cumsum(lengths)))
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[pieces] - ends[:-1], lengths)]
