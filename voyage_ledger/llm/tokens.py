@@ -9,6 +9,7 @@ those of its pieces in order, and frequent pieces are looked up.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 
 import numpy as np
@@ -53,14 +54,14 @@ class Encoder:
 
     def _learn(self, keys: np.ndarray, pieces: list[bytes]) -> None:
         """Remembers new pieces, which come in the order of their hashes."""
-        found = [np.array(self._ids(piece), dtype=np.uint32) for piece in pieces]
+        found = [self._ids(piece) for piece in pieces]
         lengths = np.array([len(x) for x in found], dtype=np.int32)
         starts = len(self.ids) + np.cumsum(lengths) - lengths
         at = np.searchsorted(self.keys, keys)
         self.keys = np.insert(self.keys, at, keys)
         self.starts = np.insert(self.starts, at, starts)
         self.lengths = np.insert(self.lengths, at, lengths)
-        self.ids = np.concatenate((self.ids, *found))
+        self.ids = np.concatenate((self.ids, np.fromiter(itertools.chain.from_iterable(found), dtype=np.uint32)))
 
     def encode(self, piece: Slice) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice, and for each text where its own begin."""
