@@ -50,6 +50,15 @@ def test_common_words_alone_are_no_match(spark):
     assert [got[d].n_hit for d in (1, 2, 3)] == [0, 13, 0]
 
 
+def test_few_texts_against_a_large_vocabulary(spark):
+    """Passages are found in a handful of texts, though the benchmark has thousands of words."""
+    pick = random.Random(5)
+    items = [(i, " ".join(f"w{pick.randrange(6000)}" for _ in range(30))) for i in range(300)]
+    docs = [(i, " . ".join(pick.choice(items)[1] for _ in range(4))) for i in range(12)]
+    got = check(spark, docs, items)
+    assert all(r.n_hit == 120 for r in got.values())
+
+
 def test_empty_tables_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, "a b", 9)], "doc_id long, text string, n_words int")
     none = spark.createDataFrame([], "item_id long, text string")

@@ -76,13 +76,14 @@ def number_words(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 def suffix_array(text: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
     """`places` in the order of the numbers from there on, looking at `depth`
-    of them at least; 0 ends a suffix. Ranks double in reach with each sort."""
+    of them at least; 0 ends a suffix. Ranks double in reach with each sort.
+    The numbers may be far larger than the text is long."""
     rank = np.concatenate((text, np.zeros(depth + 1, np.int64)))
     reach = 1
     while reach < depth:
         ahead = np.concatenate((rank[reach:], np.zeros(reach, np.int64)))
         live = np.flatnonzero(rank)
-        pair = rank[live] * (len(rank) + 1) + np.where(rank[live] > 0, ahead[live], 0)
+        pair = rank[live] * (rank.max() + 1) + ahead[live]
         _, again = np.unique(pair, return_inverse=True)
         rank[live] = again + 1
         # A suffix that has ended keeps its place: what follows it is 0.
