@@ -19,7 +19,7 @@ def brute_force(docs, items, window=13):
                 for i in range(len(words) - size + 1):
                     if words[i : i + size] == other[k : k + size]:
                         hit.update(range(i, i + size))
-                        found.add(str(item))
+                        found |= {str(item)} - {"None"}
         out[doc] = (len(words), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words))
     return out
 
@@ -59,6 +59,12 @@ def test_few_texts_against_a_large_vocabulary(spark):
     assert all(r.n_hit == 120 for r in got.values())
 
 
+def test_passages_without_an_id_count(spark):
+    passage = " ".join(f"n{k}" for k in range(20))
+    got = check(spark, [(1, passage), (2, "another text")], [(None, passage), (3, "n1 n2 n3")])
+    assert got[1].contaminated and got[1].items == ["3"] and got[1].n_hit == 20
+
+
 def test_empty_tables_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, "a b", 9)], "doc_id long, text string, n_words int")
     none = spark.createDataFrame([], "item_id long, text string")

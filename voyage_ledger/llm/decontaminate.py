@@ -40,7 +40,7 @@ class Passages(NamedTuple):
     items: np.ndarray
 
 
-def read_passages(items: list[tuple[str, str]], window: int = WINDOW) -> Passages:
+def read_passages(items: list[tuple[str | None, str]], window: int = WINDOW) -> Passages:
     """All windows of (id, text) items; a shorter text is one window."""
     texts = pa.array([text for _, text in items], pa.large_string())
     hashes, starts, lengths, owners, at = [], [], [], [], 0
@@ -175,7 +175,8 @@ def _search(passages: Passages):
                 for w, place, s in zip(windows.tolist(), places.tolist(), stretch.tolist(), strict=True):
                     doc, first = docs[s], int(place - where[s, 0] + where[s, 1])
                     hit[doc].update(range(first, first + int(passages.lengths[w])))
-                    items[doc].add(passages.items[w])
+                    if passages.items[w] is not None:
+                        items[doc].add(passages.items[w])
                     longest[doc] = max(longest[doc], reach[place])
             yield with_columns(batch, {
                 "_n_words": pa.array(counts), "_hit_words": pa.array([sorted(x) for x in hit], pa.list_(pa.int64())),
@@ -193,12 +194,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     any of them, items lists the ids (as text, sorted) of the texts they come
     from, and longest_match is the longest verbatim match in words.  A document
     is contaminated if one word in ONE_WORD_IN is hit.  NULL and empty texts,
-    in either table, match nothing.  Columns with these names are replaced.
+    in either table, match nothing; a benchmark text without an id counts like
+    any other but isn't listed.  Columns with these names are replaced.
     """
     made = ("n_words", "n_hit", "items", "longest_match", "contaminated")
     base = docs.select(*[c for c in docs.columns if c.lower() not in made])
     asked = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text")).filter(
-        F.col("item").isNotNull() & F.col("text").isNotNull())
+        F.col("text").isNotNull())
     size = asked.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = 1 + size // BLOCK_BYTES
     out = base.withColumns({
@@ -207,7 +209,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     schema = with_fields(out.schema, _n_words=T.LongType(), _hit_words=T.ArrayType(T.LongType()),
                          _items=T.ArrayType(T.StringType()), _longest=T.LongType())
     for k in range(blocks):
-        block = asked.filter(F.pmod(F.xxhash64("item"), F.lit(blocks)) == k).collect()
+        block = asked.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).collect()
         out = out.mapInArrow(_search(read_passages([(r.item, r.text) for r in block], window)), schema)
     hits = F.size("_hit_words").cast("long")
     return out.select(
