@@ -28,6 +28,17 @@ def test_counts_are_even_and_copies_stay_together(spark):
     assert Counter(r.size for r in got)[19] == 400
 
 
+def test_pairs_and_a_large_group_are_parted_at_boundaries_only(spark):
+    """Where every text has a copy there is no free room to move into."""
+    rows = [(i, f"pair {i // 2}") for i in range(2000)]
+    for extra, fewest in (([], 0), ([(5000 + i, "hot") for i in range(1000)], 14)):
+        texts, homes = dict(rows + extra), defaultdict(set)
+        for r in shards_of(spark, rows + extra, shards=40)[0]:
+            homes[texts[r.doc_id]].add(r.shard)
+        assert sum(len(s) > 1 for s in homes.values()) < 40
+        assert len(homes["hot"]) == fewest
+
+
 def test_odd_rows(spark):
     got, slots = shards_of(spark, [(1, None), (1, None), (None, ""), (2, "é")])
     assert sorted((r.size, r.text_crc32) for r in got)[:3] == [(16, 0)] * 3 and len(slots) == 4

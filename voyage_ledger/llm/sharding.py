@@ -4,8 +4,10 @@ Documents with equal texts are linked.  Everyone starts in a shard drawn by a
 hash; in each round, linked documents move to the shard that holds most of
 their group and has room, as far as that shard's quota allows, so fewer links
 are cut.  A group is kept as its number of documents per shard, so a group of
-any size costs at most one row per shard.  At the end all documents are put in
-order by shard and group, and the order is cut into shards of equal count.
+any size costs at most one row per shard.  Groups that are still parted then
+follow their largest part.  At the end all documents are put in order by shard
+and group, and the order is cut into shards of equal count: each cut parts one
+group at most.
 """
 
 from __future__ import annotations
@@ -60,8 +62,9 @@ def balanced_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Shards hold equally many rows, or one more; slots count from 0 in each.
     size is the UTF-8 length of the text plus 16.  Rows with equal texts share
-    a shard unless a shard's boundary or capacity parts them; NULL and empty
-    texts count as equal.  Repeated rows and NULL ids are rows like others.
+    a shard, but for at most one text at each boundary between two shards; a
+    text with more rows than a shard holds fills neighbouring ones.  NULL and
+    empty texts count as equal.  Repeated rows and NULL ids are rows like others.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -81,17 +84,18 @@ def balanced_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     for _ in range(rounds):
         state = _propagate(state, room()).checkpoint(eager=True)
 
-    # Each group's shares as upper bounds between 0 and 1; unlinked documents
-    # are drawn in proportion to the room that is left.
-    lists = state.groupBy("group").agg(F.array_sort(F.collect_list(F.struct("shard", "n"))).alias("parts"),
-                                       F.sum("n").alias("members")).checkpoint(eager=True)
+    # Every group gets one label; those that fill a shard or more stand first, so
+    # that they begin at a boundary. Unlinked documents are drawn in proportion to
+    # the room that is left.
+    largest = F.max_by("shard", F.struct("n", F.xxhash64("group", "shard")))
+    state = state.groupBy("group").agg(largest.alias("shard"), F.sum("n").alias("n")).withColumn(
+        "shard", F.when(F.col("n") >= max(1, total // shards), -1).otherwise(F.col("shard"))).checkpoint(eager=True)
     left = [max(0, r) for r in room()]
     bounds = [sum(left[: k + 1]) / max(1, sum(left)) for k in range(shards)]
     alone = F.size(F.filter(F.array(*map(F.lit, bounds[:-1])), lambda b: b <= F.col("draw")))
-    upto = F.aggregate("parts", F.struct(F.lit(0).cast("long").alias("n"), F.lit(-1).alias("shard")), lambda s, p: F.when(
-        s["n"] > F.col("draw") * F.col("members"), s).otherwise(F.struct((s["n"] + p["n"]).alias("n"), p["shard"].alias("shard"))))
-    labelled = rows.withColumn("draw", draw).join(small_or_shuffled(lists), "group", "left").withColumn(
-        "label", F.when(F.col("parts").isNull(), alone).otherwise(upto["shard"])).drop("parts", "members", "draw")
+    labels = state.select("group", F.col("shard").alias("label"))
+    labelled = rows.withColumn("draw", draw).join(small_or_shuffled(labels), "group", "left").withColumn(
+        "label", F.coalesce("label", alone)).drop("draw")
     placed = number_in_ranges(labelled, ["label", "group", "id"], "at")
     few, more = total // shards, total % shards
     large = F.col("at") < more * (few + 1)
