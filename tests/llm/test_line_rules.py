@@ -28,6 +28,15 @@ def test_statistics_equal_plain_counts(spark, data_dir):
     assert measured(got) == {doc: plainly(text) for doc, text in rows}
 
 
+def test_a_long_line_may_mention_a_phrase(spark):
+    """Made-up texts: an article on one line that names a privacy policy, and notices of both lengths."""
+    article = " ".join(f"word{k}" for k in range(60)) + " changed its privacy policy. " + " ".join(f"more{k}" for k in range(60))
+    notices = ["See our privacy policy.", "Terms of use, terms of service, privacy policy; all rights reserved. " * 4]
+    docs = spark.createDataFrame([(1, article), (2, "\n".join([article, *notices]))], "doc_id long, text string")
+    got = {r.doc_id: r for r in clean_lines(docs).collect()}
+    assert got[1].kept and got[1].clean_text == got[2].clean_text == article
+
+
 def test_lines_fall_and_texts_follow(spark):
     """Made-up pages: prose, prose with a menu and a licence line, and mostly noise."""
     prose = "\n".join(" ".join(f"word{i}x{k}" for i in range(20)) + "." for k in range(8))

@@ -1,12 +1,13 @@
 """Line-first cleaning of texts, in DataFrame expressions only.
 
 Every line of a text is judged on its own: a line that is mostly punctuation,
-a row of menu entries or a known boilerplate phrase is taken out.  A text that
+a row of menu entries or a boilerplate notice is taken out.  A text that
 loses too much this way, or that is too short or repeats itself, is rejected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -25,6 +26,9 @@ SEPARATORS, WORDS_PER_SEPARATOR = 4, 4
 #: A text that keeps less than this share of its characters is rejected.
 LEAST_KEPT = 0.7
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
+#: A line with a boilerplate phrase fails if it has at most this many characters,
+#: or if phrases make up this share of it; a long paragraph may mention one.
+NOTICE_CHARS, PHRASE_SHARE = 200, 0.2
 #: Phrases of licence notes, notices and page furniture, as found in lower case.
 BOILERPLATE = (
     "licensed under the ", "all rights reserved", "general public license", "terms of use", "terms of service",
@@ -33,9 +37,9 @@ BOILERPLATE = (
 )
 
 
-def _length_without(text: Column, characters: str) -> Column:
-    for c in characters:
-        text = F.replace(text, F.lit(c), F.lit(""))
+def _length_without(text: Column, parts: Iterable[str]) -> Column:
+    for part in parts:
+        text = F.replace(text, F.lit(part), F.lit(""))
     return F.length(text)
 
 
@@ -108,6 +112,12 @@ def _any_phrase(folded: Column) -> Column:
     return reduce(or_, [F.contains(folded, F.lit(phrase)) for phrase in BOILERPLATE])
 
 
+def _is_notice(folded: Column) -> Column:
+    size = F.length(folded)
+    return _any_phrase(folded) & (
+        (size <= NOTICE_CHARS) | (size - _length_without(folded, BOILERPLATE) >= PHRASE_SHARE * size))
+
+
 def _is_menu(line: Column) -> Column:
     bars = F.length(line) - _length_without(line, SEPARATING)
     spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
@@ -126,7 +136,7 @@ def passing_lines(text: Column, folded: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: ~_is_punctuation(line))
     has_bars = reduce(or_, [F.contains(text, F.lit(c)) for c in SEPARATING])
     lines = F.when(has_bars, F.filter(lines, lambda line: ~_is_menu(line))).otherwise(lines)
-    return F.when(_any_phrase(folded), F.filter(lines, lambda line: ~_any_phrase(F.lower(line)))).otherwise(lines)
+    return F.when(_any_phrase(folded), F.filter(lines, lambda line: ~_is_notice(F.lower(line)))).otherwise(lines)
 
 
 def clean_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
