@@ -1,4 +1,6 @@
-from voyage_ledger.llm.html_extract import main_texts
+import pytest
+
+from voyage_ledger.llm.html_extract import main_texts, read_blocks, text_at
 
 BODY = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p><article>";</script></head><body>
 <header><p>Site name</p></header><nav><ul><li><a href="/">Home page with a long name</a></li></ul></nav><!-- <p>gone</p> -->
@@ -21,5 +23,17 @@ def test_article_without_furniture(spark):
         (1, TEXT), (1, TEXT), (2, TEXT), (3, "Hi"), (4, TEXT), (5, ""), (6, ""), (7, "plain < text &"), (8, "cut off here")]
 
 
+LONG = "A sentence of the story that goes on for quite a while. " * 5
+
+
+@pytest.mark.parametrize("page", [
+    '<body class="no-sidebar"><div class="content has-sidebar"><p>%s</p></div></body>',
+    '<html class="with-header"><body class="nav-open"><article class="has-comments comments"><p>%s</p></article></body></html>',
+    '<main id="share"><div class="content-with-menu"><p>%s</p></div><div class="sidebar"><p>Gone</p></div></main>',
+])
+def test_labels_about_furniture_hide_nothing(page):
+    assert text_at(list(read_blocks(page % LONG)), None) == LONG.strip()
+
+
 def test_empty_table(spark):
     assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

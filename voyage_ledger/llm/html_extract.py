@@ -11,7 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,11 +34,20 @@ _MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|"
     r"newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-]|\d)",
     re.IGNORECASE)
+#: Classes that say whether a page has such a part, like no-sidebar or content-with-comments.
+_ABOUT = re.compile(r"(?:^|[_-])(?:has|have|no|not|with|without|hide|hides)[_-]", re.IGNORECASE)
+#: These hold the article and are never furniture by their labels.
+_KEPT = frozenset("html body main article".split())
 #: A new one of these ends an open one of the same set.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
 
 
+def _is_furniture(name: str, labels: Iterable[str]) -> bool:
+    return name in _FURNITURE or name not in _KEPT and any(
+        _MARKED.search(word) and not _ABOUT.search(word) for label in labels for word in label.split())
+
+
 def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """(path, text, characters in links) of each text block outside the page's
     furniture, in order; the path names the block elements around it."""
@@ -96,7 +105,7 @@ def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                 if stack[i][0] in _CONTAINERS or stack[i][0] in ("ul", "ol", "dl"):
                     break
         labels = {k.lower(): v.strip("\"'") for k, v in _NAMES.findall(tag[3])}
-        out = name in _FURNITURE or any(_MARKED.search(v) for v in labels.values())
+        out = _is_furniture(name, labels.values())
         kind = re.sub(r"\d+", "#", ".".join([name, *sorted(labels.get("class", "").split())]))
         stack.append((name, kind, out))
         hidden += out
