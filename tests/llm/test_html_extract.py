@@ -35,5 +35,15 @@ def test_labels_about_furniture_hide_nothing(page):
     assert text_at(list(read_blocks(page % LONG)), None) == LONG.strip()
 
 
+@pytest.mark.parametrize("page", [
+    '<body><article><h1>Head</h1><p>Lead</p><div class="content"><p>%s</p></div></article><div><p>Else</p></div></body>',
+    '<body><main><h1>Head</h1><article><p>Lead</p><div><p>%s</p></div></article></main></body>',
+    '<body><div class="post"><h1>Head</h1><div class="lead">Lead</div><div class="text"><p>%s</p></div></div></body>',
+    '<body><h1>Head</h1><p>Lead</p><table><tr><td>%s</td></tr></table></body>',
+])
+def test_headline_and_lead_stay(page):
+    assert text_at(list(read_blocks(page % LONG)), None) == f"Head\nLead\n{LONG.strip()}"
+
+
 def test_empty_table(spark):
     assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

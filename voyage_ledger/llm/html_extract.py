@@ -3,7 +3,8 @@
 Every page names the container that holds most of its running text, as a path
 of tags and classes.  The votes of all pages of a host are added up in Spark,
 and each page is then read again at the path that won, so a page with little
-text or odd markup follows its neighbours.
+text or odd markup follows its neighbours.  There the text is widened to the
+whole article around that container, with its headline and lead.
 """
 
 from __future__ import annotations
@@ -129,10 +130,34 @@ def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str,
     return best, int(scores[best])
 
 
+def _tag(step: str) -> str:
+    return step.split(".")[0]
+
+
+def widen(blocks: list[tuple[tuple[str, ...], str, int]], steps: tuple[str, ...]) -> tuple[str, ...]:
+    """The whole article around the container at `steps`.
+
+    That is the nearest article or main element, or else the outermost element
+    below the body that adds running text, rather than links.  The body, and
+    what is around an article, count only if such text lies directly in them."""
+    inner = next((steps[: i + 1] for i in range(len(steps) - 1, -1, -1) if _tag(steps[i]) in ("article", "main")), None)
+    core = inner or steps
+    for size in range(1, len(core)):
+        around, added = core[:size], 0
+        direct = inner is not None or _tag(around[-1]) in ("html", "body")
+        for own, text, linked in blocks:
+            if own[:size] == around and own[: len(core)] != core and not (
+                    direct and any(_tag(x) in _CONTAINERS for x in own[size:])):
+                added += len(text) - 2 * linked
+        if added > 0:
+            return around
+    return core
+
+
 def text_at(blocks: list[tuple[tuple[str, ...], str, int]], path: str | None) -> str:
-    """The blocks below `path`, or if there are none, below the page's own best."""
+    """The blocks of the article around `path`, or if there are none, around the page's own best."""
     for where in (path, best_container(blocks)[0]):
-        steps = tuple(where.split("/")) if where else None
+        steps = widen(blocks, tuple(where.split("/"))) if where else None
         lines = [text for own, text, _ in blocks if steps and own[: len(steps)] == steps]
         if lines:
             return "\n".join(lines)
