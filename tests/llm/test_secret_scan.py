@@ -46,6 +46,21 @@ def test_masking(spark):
     assert [r.text for r in mask_secrets(find_secrets(docs)).orderBy("doc_id").collect()] == ["a [secret] b [secret]", None]
 
 
+def test_private_keys_are_masked_whole(spark):
+    """Keys made up for the test: whole, encrypted, on one line, escaped, quoted, cut off, and the bare marker."""
+    begin, end, full = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", ["MIIx+/" * 10 + "AbCd"] * 900
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]
+    cases = [("\n".join([begin, *full, "Qk0=", end]), ""), ("\r\n".join([begin, *fields, *full, "Qk0=", end]), ""),
+             (" ".join([begin, *full, "Qk0=", end]), ""), ("\\n".join([begin, *full, "Qk0=", end]), ""),
+             ("\n> ".join([begin, *full, "Qk0="]), ""), ("\n".join([begin, *fields, *full, "Qk0="]), ""),
+             ("\n".join([begin, "MII"]), ""), ("\\n".join([begin, *full, "Qk0="]), ""), (begin, " opens a key."),
+             (begin, "\nPlain words follow here."), ("\n".join([begin, *full]), "\nPlain words follow here.")]
+    docs = spark.createDataFrame([(i, f"a {key}{rest}\nThe end.") for i, (key, rest) in enumerate(cases)],
+                                 "doc_id long, text string")
+    got = [r.text for r in mask_secrets(find_secrets(docs)).orderBy("doc_id").collect()]
+    assert got == [f"a [secret]{rest}\nThe end." for _, rest in cases]
+
+
 @pytest.mark.parametrize(("pattern", "query"), [
     ("abcd", [["abc", "bcd"]]), ("ab[0-9]+cd", []), ("(abc|xyz)+", []), ("(abc|xyz)q?", [["abc"], ["xyz"]]),
 ])

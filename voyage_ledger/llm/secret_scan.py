@@ -27,6 +27,15 @@ class Rule(NamedTuple):
     least: int = 1
 
 
+#: What stands between the parts of a key: spaces and line breaks, also escaped ones, and marks of quoted text.
+_BETWEEN = r"""(?:[\s"',>#*|]|\\[rn])*+"""
+#: A private key up to its END line. Without one: its header fields, the long
+#: runs of base64 that follow, and one shorter run that has a line to itself.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:(?:(?!-----)[\s\S])*+-----END [A-Z ]{0,30}PRIVATE KEY-----|"
+    rf"(?:{_BETWEEN}(?:Proc-Type|DEK-Info):[^\n\\]*+)*+(?:{_BETWEEN}[A-Za-z0-9+/=]{{16,}}+)*+"
+    rf"""(?:(?=["',]*+\s*?(?:\n|\\[rn])){_BETWEEN}[A-Za-z0-9+/=]++(?=["',]*+[^\S\n]*+(?:\n|\\|\Z)))?+)""")
+
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
@@ -35,7 +44,7 @@ RULES = (
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35,}"),
     Rule("signed", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,}"),
-    Rule("private", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("private", PRIVATE_KEY),
 )
 SPAN = "array<struct<start:int,kind_no:int,stop:int,kind:string>>"
 
