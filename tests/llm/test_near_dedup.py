@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from voyage_ledger.llm.near_dedup import near_duplicate_groups
+from voyage_ledger.llm.near_dedup import _in_pairs_of_blocks, near_duplicate_groups
 
 SCHEMA = "doc_id long, text string"
 
@@ -72,6 +72,37 @@ def test_copies_of_a_common_original_meet_through_it(spark):
     assert {r.component_id for r in got} == {0}
 
 
+def test_large_group_of_distant_copies_stays_apart(spark):
+    """Thousands of texts that share bands, but are not similar enough, and two
+    true copies among them."""
+    pick = random.Random(2)
+    original = [f"a{i}" for i in range(120)]
+    rows = []
+    for i in range(2500):
+        copy = list(original)
+        for k in pick.sample(range(120), 12):
+            copy[k] = f"b{i}x{k}"
+        rows.append((i, " ".join(copy)))
+    rows += [(3000, rows[0][1] + " more"), (3001, rows[1][1] + " more")]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(8)
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(docs, shingle_words=2).collect()}
+    assert got == {i: i for i in range(2500)} | {3000: 0, 3001: 1}
+
+
+@pytest.mark.parametrize("rows_in_a_block", [3, 10_000])
+def test_blocks_bring_every_pair_of_components_together(spark, rows_in_a_block):
+    """Every two rows of a cluster with different components meet once or more."""
+    pick = random.Random(4)
+    rows = [(n, min(pick.randrange(9), 4) * 100, n % 2, 5) for n in range(60)]
+    sent = _in_pairs_of_blocks(spark.createDataFrame(rows, "node long, component long, cluster long, n_shingles long"),
+                               rows_in_a_block).collect()
+    tasks = {}
+    for r in sent:
+        tasks.setdefault((r.cluster, r.one, r.two), []).append(r.node)
+    met = {(a, b) for nodes in tasks.values() for a in nodes for b in nodes}
+    assert all((a[0], b[0]) in met for a in rows for b in rows if a[2] == b[2] and a[1] != b[1])
+
+
 def test_repeated_and_null_ids_and_empty_table(spark):
     rows = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (None, None), (2, "z")]
     got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), shingle_words=2).collect()

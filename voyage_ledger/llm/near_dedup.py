@@ -9,12 +9,16 @@ text is done as soon as every slot holds a value of a lower rank than the
 next.  The orders are affine permutations modulo a prime, so none is stored.
 
 Texts with equal sets form one class and are compared once.  Classes that
-agree in a band of slots meet in a bucket; each is linked with the member
+agree in a band of slots meet in a bucket; each is paired with the member
 that has most company over all buckets, so a large group of copies costs one
-pair per member.  Every pair is confirmed on the full sets, and confirmed
-pairs are joined by union-find inside the tasks and by component contraction
-across them.  Members of a bucket that are still apart are then compared with
-each other, block by block, so no link between bucket members is missed.
+pair per member.  Pairs whose signatures agree in too few slots are dropped
+before any text is moved; the others are confirmed on the full sets, joined by
+union-find inside the tasks and by component contraction across them.
+
+Members of a bucket that are still apart are compared by signature alone,
+block by block, and only those with a promising partner by their texts.  So no
+link between bucket members is missed, and a large group of texts that resemble
+each other, but not enough, never has its texts moved.
 """
 
 from __future__ import annotations
@@ -35,8 +39,12 @@ from voyage_ledger.session import ensure_checkpoint_dir
 #: 0.8 share no band with a probability of about 1e-7.
 SLOTS = 211
 BAND = 5
-#: Size of the blocks in which what the hubs leave apart is compared.
+#: Size of the blocks in which what the hubs leave apart is compared: rows by
+#: signature, then rows and shingles by text.
+SKETCH_ROWS = 4096
 BLOCK_SHINGLES, BLOCK_ROWS = 1_000_000, 1500
+#: Sets of fewer shingles fill the slots less evenly, so more may disagree.
+FEW_SHINGLES = 16
 _U = np.uint64
 
 
@@ -94,8 +102,46 @@ def _describe(size: int):
                 yield pa.RecordBatch.from_arrays(
                     [carried["id"], carried["key"], pa.array(counts, pa.int64()),
                      pa.array([r.tobytes() for r in raw], pa.binary()),
+                     pa.array([r.tobytes() for r in table.astype(np.uint8)], pa.binary()),
                      ragged(keys[full].view(np.int64).ravel(), per, pa.int64())],
-                    names=["id", "key", "n_shingles", "set_id", "bands"])
+                    names=["id", "key", "n_shingles", "set_id", "sketch", "bands"])
+    return run
+
+
+def _least_agreement(percent: int) -> float:
+    """Slots that two linked sets agree in, but for a chance of about 1e-8."""
+    share = percent / 100
+    return SLOTS * share - 5.5 * (SLOTS * share * (1 - share)) ** 0.5
+
+
+def _promising(sketch: np.ndarray, size: int, sketches: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which of many sets may be linked with one, by sizes and sketches (the
+    last byte of every slot)."""
+    small, large = np.minimum(sizes, size), np.maximum(sizes, size)
+    likely = 100 * small >= percent * large
+    at = np.flatnonzero(likely)
+    agree = (sketches[at] == sketch).sum(axis=1)
+    least = _least_agreement(percent)
+    likely[at] = agree >= np.where(small[at] < FEW_SHINGLES, 0.6 * least, least)
+    return likely
+
+
+def _sketches(column: pa.Array) -> np.ndarray:
+    """A binary column of sketches as a table of bytes."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, SLOTS)
+
+
+def _drop_unlikely(percent: int):
+    """Pairs with both sketches and sizes to those that may be linked."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            small = np.minimum(batch["n_a"].to_numpy(), batch["n_b"].to_numpy())
+            large = np.maximum(batch["n_a"].to_numpy(), batch["n_b"].to_numpy())
+            agree = (_sketches(batch["sketch_a"]) == _sketches(batch["sketch_b"])).sum(axis=1)
+            least = np.where(small < FEW_SHINGLES, 0.6, 1.0) * _least_agreement(percent)
+            yield batch.select(["a", "b"]).filter(pa.array((100 * small >= percent * large) & (agree >= least)))
     return run
 
 
@@ -118,6 +164,11 @@ class UnionFind:
         if a != b:
             self.parent[max(a, b)] = min(a, b)
 
+    def links(self) -> pa.Table:
+        """One link (a, b) from every node to the leader of its set."""
+        nodes = sorted(self.parent)
+        return pa.table({"a": pa.array(nodes, pa.int64()), "b": pa.array([self.find(x) for x in nodes], pa.int64())})
+
 
 def _confirm(size: int, percent: int):
     """Pairs with both texts to the links that hold on the full sets, reduced
@@ -136,15 +187,18 @@ def _confirm(size: int, percent: int):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 if both and 100 * both >= percent * (len(x) + len(y) - both):
                     groups.join(a, b)
-        nodes = sorted(groups.parent)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(nodes, pa.int64()), pa.array([groups.find(x) for x in nodes], pa.int64())], names=["a", "b"])
+        yield from groups.links().to_batches()
     return run
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, leaders: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The links among `pairs` (a, b) whose shingle sets are similar enough."""
-    pairs = pairs.checkpoint(eager=True)
+    def end(name: str) -> DataFrame:
+        return leaders.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),
+                              F.col("sketch").alias(f"sketch_{name}"))
+
+    pairs = pairs.join(end("a"), "a").join(end("b"), "b").mapInArrow(
+        _drop_unlikely(percent), "a long, b long").checkpoint(eager=True)
     wanted = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
     involved = keep_matching(texts, wanted, "key").dropDuplicates(["key"])
     both = (pairs.join(involved.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
@@ -153,11 +207,28 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
         _confirm(size, percent), "a long, b long").checkpoint(eager=True)
 
 
-def _compare_blocks(size: int, percent: int):
-    """One block, or two, of a cluster to the links between members that share
-    a bucket and have different components; sets are compared as bit masks."""
+def _group_by_sketch(percent: int):
+    """Two blocks of a cluster, or one, to links that gather the members which
+    may be linked with one of another component."""
     def run(table: pa.Table) -> pa.Table:
         nodes, components = table["node"].to_numpy(), table["component"].to_numpy()
+        sizes, sketches = table["n_shingles"].to_numpy(), _sketches(table["sketch"])
+        groups = UnionFind()
+        for i in range(len(nodes)):
+            others = np.flatnonzero(components[i + 1 :] != components[i]) + i + 1
+            near = others[_promising(sketches[i], sizes[i], sketches[others], sizes[others], percent)]
+            for j in near.tolist():
+                groups.join(int(nodes[i]), int(nodes[j]))
+        return groups.links()
+    return run
+
+
+def _compare_texts(size: int, percent: int):
+    """Two blocks of a cluster, or one, to the links that hold between members
+    of different components; sets are compared as bit masks."""
+    def run(table: pa.Table) -> pa.Table:
+        nodes, components = table["node"].to_numpy(), table["component"].to_numpy()
+        sizes, sketches = table["n_shingles"].to_numpy(), _sketches(table["sketch"])
         sets: list[np.ndarray] = []
         for piece in slices(table["text"]):
             values, first = shingle_sets(find_words(piece), size)
@@ -168,47 +239,76 @@ def _compare_blocks(size: int, percent: int):
             bits = np.zeros(len(known), dtype=np.uint8)
             bits[np.searchsorted(known, own)] = 1
             masks.append(int.from_bytes(np.packbits(bits).tobytes()))
-        bands = np.stack([np.asarray(x.values) for x in table["bands"]])
-        blocks, pair = table["block"].to_numpy(), (table["one"][0].as_py(), table["two"][0].as_py())
-        groups = UnionFind()
+        joined, links = UnionFind(), UnionFind()
         for i in range(len(nodes)):
-            near = (bands[i + 1 :] == bands[i]).any(axis=1) & (components[i + 1 :] != components[i])
-            if pair[0] != pair[1]:
-                near &= blocks[i + 1 :] != blocks[i]
-            for j in (np.flatnonzero(near) + i + 1).tolist():
+            others = np.flatnonzero(components[i + 1 :] != components[i]) + i + 1
+            near = others[_promising(sketches[i], sizes[i], sketches[others], sizes[others], percent)]
+            for j in near.tolist():
+                a, b = int(components[i]), int(components[j])
+                if joined.find(a) == joined.find(b):
+                    continue
                 both = (masks[i] & masks[j]).bit_count()
                 if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
-                    groups.join(int(nodes[i]), int(nodes[j]))
-        found = sorted(groups.parent)
-        return pa.table({"a": pa.array(found, pa.int64()), "b": pa.array([groups.find(x) for x in found], pa.int64())})
+                    joined.join(a, b)
+                    links.join(int(nodes[i]), int(nodes[j]))
+        return links.links()
     return run
 
 
+def _in_pairs_of_blocks(rows: DataFrame, most_rows: int) -> DataFrame:
+    """The rows of every cluster, once for each pair (one, two) of its blocks
+    that may hold different components.
+
+    Components that fill a block have blocks of their own, which are not
+    compared with each other; all others of the cluster share blocks."""
+    large = (F.col("in_component") >= most_rows) | (F.col("shingles") >= BLOCK_SHINGLES)
+    per = rows.groupBy("cluster", "component").agg(
+        F.count(F.lit(1)).alias("in_component"), F.sum("n_shingles").alias("shingles"))
+    owners = per.withColumn("owner", F.when(large, F.col("component")))
+    parts = owners.groupBy("cluster", "owner").agg(F.greatest(
+        F.ceil(F.sum("in_component") / most_rows), F.ceil(F.sum("shingles") / BLOCK_SHINGLES)).cast("int").alias("parts"))
+    placed = (rows.join(owners.select("cluster", "component", "owner"), ["cluster", "component"]).alias("r")
+              .join(parts.alias("p"), (F.col("r.cluster") == F.col("p.cluster")) & F.col("r.owner").eqNullSafe(F.col("p.owner")))
+              .select("r.*", F.struct(F.col("r.owner").alias("owner"),
+                                      F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")).alias("block")))
+    blocks = parts.select("cluster", F.explode(F.transform(
+        F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct("owner", i.alias("part")))).alias("block"))
+    pairs = blocks.withColumnRenamed("block", "one").join(blocks.withColumnRenamed("block", "two"), "cluster").filter(
+        (F.col("one") <= F.col("two")) & (F.col("one.owner").isNull() | ~F.col("one.owner").eqNullSafe(F.col("two.owner"))))
+    ends = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "two"))))
+    return placed.join(ends, ["cluster", "block"]).drop("block", "owner")
+
+
 def _links_left(met: DataFrame, labels: DataFrame, leaders: DataFrame, texts: DataFrame, size: int,
-                percent: int) -> DataFrame:
-    """Links between members of a bucket that the hubs have not brought together.
+                percent: int) -> DataFrame | None:
+    """Links between members of a bucket that the hubs have not brought
+    together, or None.
 
     Buckets that still hold several components are gathered into clusters that
     share no bucket with each other.  A cluster is cut into blocks of bounded
-    size, and each pair of blocks is compared in one task, which returns only
-    the links that hold."""
+    size, and each pair of blocks is compared in one task by sketches.  What
+    they bring together forms smaller clusters, which are compared by texts."""
     apart = met.join(labels, "node", "left").select(
         "bucket", "node", F.coalesce("component", "node").alias("component"))
     open_buckets = apart.groupBy("bucket").agg(
         F.min("component").alias("x"), F.max("component").alias("y"), F.min("node").alias("least")).filter("x <> y")
-    left = apart.join(open_buckets.select("bucket", "least"), "bucket").checkpoint(eager=True)
+    left = apart.join(open_buckets.select("bucket", "least"), "bucket").select(
+        "node", "component", "least").distinct().checkpoint(eager=True)
+    if left.isEmpty():
+        return None
     clusters = component_labels(left, "node", "least").withColumnRenamed("component", "cluster")
-    rows = (left.select("node", "component").distinct().join(clusters, "node").join(leaders, "node")
-            .checkpoint(eager=True))
-    blocks = rows.groupBy("cluster").agg(F.greatest(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count(F.lit(1)) / BLOCK_ROWS)).cast("int").alias("blocks"))
-    placed = rows.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    sent = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "cluster", "node", "component", "bands", "block", F.least("block", "other").alias("one"),
-        F.greatest("block", "other").alias("two"))
+    rows = (left.select("node", "component").distinct().join(clusters, "node")
+            .join(leaders.select("node", "n_shingles", "sketch"), "node").checkpoint(eager=True))
+    near = _in_pairs_of_blocks(rows, SKETCH_ROWS).groupBy("cluster", "one", "two").applyInArrow(
+        _group_by_sketch(percent), "a long, b long").checkpoint(eager=True)
+    if near.isEmpty():
+        return None
+    closer = component_labels(near, "a", "b").withColumnRenamed("component", "cluster")
+    rows = rows.drop("cluster").join(closer, "node").checkpoint(eager=True)
     involved = keep_matching(texts, rows.select(F.col("node").alias("key")), "key").dropDuplicates(["key"])
-    return sent.join(involved.withColumnRenamed("key", "node"), "node").groupBy("cluster", "one", "two").applyInArrow(
-        _compare_blocks(size, percent), "a long, b long").checkpoint(eager=True)
+    sent = _in_pairs_of_blocks(rows, BLOCK_ROWS).join(involved.withColumnRenamed("key", "node"), "node")
+    return sent.groupBy("cluster", "one", "two").applyInArrow(
+        _compare_texts(size, percent), "a long, b long").checkpoint(eager=True)
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -229,12 +329,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     id_type = docs.schema[id_col].dataType.simpleString()
     described = rows.mapInArrow(
         _describe(shingle_words),
-        f"id {id_type}, key long, n_shingles long, set_id binary, bands array<long>",
+        f"id {id_type}, key long, n_shingles long, set_id binary, sketch binary, bands array<long>",
     ).checkpoint(eager=True)
     filled = described.filter("n_shingles > 0")
     classes = filled.groupBy("set_id").agg(F.min("key").alias("node"), F.min("id").alias("least_id"))
     leaders = filled.join(classes.select("node"), filled["key"] == F.col("node")).select(
-        "node", "bands", "n_shingles").dropDuplicates(["node"]).checkpoint(eager=True)
+        "node", "bands", "n_shingles", "sketch").dropDuplicates(["node"]).checkpoint(eager=True)
     slots = leaders.select(F.explode("bands").alias("bucket"), "node")
     shared = slots.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     met = keep_matching(slots, shared.checkpoint(eager=True), "bucket").checkpoint(eager=True)
@@ -245,11 +345,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     hubs = rated.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
     pairs = met.join(hubs, "bucket").filter("node <> hub").select(
         F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    links = _confirmed(pairs, texts, shingle_words, percent)
+    links = _confirmed(pairs, leaders, texts, shingle_words, percent)
     labels = component_labels(links, "a", "b").checkpoint(eager=True)
 
     extra = _links_left(met, labels, leaders, texts, shingle_words, percent)
-    if not extra.isEmpty():
+    if extra is not None and not extra.isEmpty():
         labels = component_labels(links.unionByName(extra), "a", "b").checkpoint(eager=True)
 
     named = classes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
