@@ -5,8 +5,8 @@ Components are found by alternating two contractions (Kiveris et al.,
 larger neighbours to the smallest node it sees, then its smaller neighbours
 and itself.  Each pass is a grouped minimum and a join keyed by node, the
 number of passes grows with the logarithm of the longest chain, and the loop
-ends only when a pass changes nothing.  Lineage is cut after every pass with
-a checkpoint to the shared checkpoint folder.
+ends only when every link leads to a node that has no smaller one.  Lineage is
+cut after every pass with a checkpoint to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voyage_ledger.session import ensure_checkpoint_dir
+from voyage_ledger.session import ensure_checkpoint_dir, free_unused
 
 
 def _link_larger(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def _link_larger(edges: DataFrame) -> DataFrame:
     both = edges.select("hi", "lo").unionByName(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
     least = both.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("least"))
     return (edges.join(least, edges["lo"] == least["node"])
-            .select("hi", F.least("node", "least").alias("lo")).distinct())
+            .select("hi", F.least("node", "least").alias("lo")))
 
 
 def _link_smaller(edges: DataFrame) -> DataFrame:
@@ -33,6 +33,11 @@ def _link_smaller(edges: DataFrame) -> DataFrame:
         least.select(F.col("node").alias("hi"), F.col("least").alias("lo"))).distinct()
 
 
+def _led_once(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour only."""
+    return edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").isEmpty()
+
+
 def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node of `edges`; component is the smallest
     node reachable from it.  Edges with a NULL end are ignored."""
@@ -42,13 +47,9 @@ def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
     alone = ends.filter(a == b).select(a.alias("node")).distinct()
     links = ends.filter(a != b).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct()
     links = links.checkpoint(eager=True)
-    before = None
-    while True:
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+    while not links.join(links.select(F.col("hi").alias("lo")), "lo", "left_semi").isEmpty() or not _led_once(links):
         links = _link_smaller(_link_larger(links)).checkpoint(eager=True)
+        free_unused(edges.sparkSession)
     roots = links.select(F.col("lo").alias("node")).unionByName(
         alone.join(links, alone["node"] == links["hi"], "left_anti")).distinct()
     return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(

@@ -55,6 +55,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def free_unused(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files and checkpoints of tables that are no
+    longer in use.  It does so only when the JVM collects garbage, which a
+    driver with free memory may not do before an iterative job ends."""
+    spark._jvm.System.gc()
+
+
 def files_below(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """(path, size, time of change) of every file at or below `path`, in any
     file system that Spark reads; nothing if it does not exist."""
