@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from voyage_ledger.llm.decontaminate import find_contamination
 from voyage_ledger.llm.html_extract import main_texts
 from voyage_ledger.llm.language import identify_languages
+from voyage_ledger.llm.language_model import text_probabilities
 from voyage_ledger.llm.line_rules import clean_lines
 from voyage_ledger.llm.near_dedup import near_duplicate_groups
 from voyage_ledger.llm.packing import pack_documents
 from voyage_ledger.llm.personal_data import KINDS, find_personal_data
 from voyage_ledger.llm.quality_model import score_quality
+from voyage_ledger.llm.ranked_search import search
 from voyage_ledger.llm.secret_scan import find_secrets
 from voyage_ledger.llm.sharding import balanced_shards
+from voyage_ledger.llm.whitening import fit_whitening, whiten
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -120,3 +123,28 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document, by shingles of two words."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=2).select(
         "doc_id", "n_shingles", "component_id", "kept")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark text best."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document; one fold in ten is held out of learning."""
+    scored = text_probabilities(read_table(spark, folder, "documents"), _fold(10) != 0)
+    return scored.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's coordinates along the eight main directions."""
+    table = read_table(spark, folder, "embeddings")
+    fitted = fit_whitening(table)
+    white = whiten(table, fitted)
+    shares = [] if fitted is None else (fitted.variances / fitted.total).tolist()
+    n, error = (0, None) if fitted is None else (fitted.n, fitted.identity_error)
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.element_at(F.array(*[F.lit(x) for x in shares]).cast("array<double>"), F.col("at") + 1).alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"))
