@@ -30,7 +30,7 @@ from voyage_ledger.llm.words import find_words, mix, ragged, slices
 from voyage_ledger.session import free_unused, work_dir
 
 #: Tokens in a bucket, and bytes of text that are counted at a time.
-BUCKET_TOKENS = 4_000_000
+BUCKET_TOKENS = 2_000_000
 SLICE_BYTES = 8 << 20
 #: The largest count that is discounted.
 DISCOUNTED = 5
@@ -159,7 +159,8 @@ def _deal_pairs(totals: Totals, buckets: int):
                 bucket = (mix(by) % _U(buckets)).astype(np.int64)
                 order = np.lexsort((before, word, bucket))
                 word, before, text, bucket = word[order], before[order], text[order], bucket[order]
-                new_pair = np.concatenate([[True], (word[1:] != word[:-1]) | (before[1:] != before[:-1])])
+                new_pair = np.concatenate(
+                    [[True], (word[1:] != word[:-1]) | (before[1:] != before[:-1]) | (bucket[1:] != bucket[:-1])])
                 new_text = np.flatnonzero(new_pair | np.concatenate([[True], text[1:] != text[:-1]]))
                 pair = np.flatnonzero(new_pair)
                 times = np.diff(np.append(new_text, len(word)))
@@ -190,9 +191,13 @@ def _weigh_pairs(totals: Totals):
 
     How much a small count keeps is not known before all buckets are counted, so
     the numbers of such counts are returned in its place."""
-    def grouped(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    def by_key(keys: np.ndarray, counts: np.ndarray, weights: np.ndarray | None = None):
+        """The distinct keys, a function that sums values by key, and the sums of
+        `weights` for each of the small counts."""
         found, at = np.unique(keys, return_inverse=True)
-        return [found, *[np.bincount(at, weights=v, minlength=len(found)) for v in values]]
+        few = np.bincount(at * (DISCOUNTED + 2) + np.minimum(counts, DISCOUNTED + 1), weights, len(found) * (DISCOUNTED + 2))
+        small = dict(zip(_SMALL, few.reshape(-1, DISCOUNTED + 2).T[1:-1]))
+        return found, lambda values: np.bincount(at, values, len(found)), small
 
     def rows(kind: str, **columns: np.ndarray) -> pa.Table:
         size = len(next(iter(columns.values())))
@@ -222,21 +227,19 @@ def _weigh_pairs(totals: Totals):
         share = totals.word_share(alone)
         end = word.view(np.uint64) == END
 
+        base = np.log10((alone + 0.1) / (totals.tokens + 0.1 * (totals.distinct + 1)))
+        x = np.log10(np.where(n > 0, n, share)) - np.where(end, 0.0, np.log10(alone + 1.0))
+
         pair = np.repeat(number, held)
-        count = n[pair]
-        followed = np.where(end | (alone == 0), 0.0, np.log10(alone + 1.0))[pair]
-        x = np.where(count > 0, np.log10(np.maximum(count, 1)), np.log10(share)[pair]) - followed
-        base = np.log10((alone + 0.1) / (totals.tokens + 0.1 * (totals.distinct + 1)))[pair]
-        small = [times * (count == r) for r in range(1, DISCOUNTED + 1)]
-        texts = grouped(key, times, times * (alone > 0)[pair], times * end[pair], times * x, times * base, *small)
-        unseen = count == 0
+        unseen = n[pair] == 0
+        texts, total, small = by_key(key, n[pair], times)
         seen = (n > 0) & ~filling
-        firsts = grouped(before[seen], n[seen], share[seen], *[n[seen] == r for r in range(1, DISCOUNTED + 1)])
+        firsts, total_of_first, small_of_first = by_key(before[seen], n[seen])
         having = np.arange(1, DISCOUNTED + 2)
         return pa.concat_tables([
-            rows("text", text_key=texts[0], n=texts[1], known=texts[2], ends=texts[3], x=texts[4], base=texts[5],
-                 **dict(zip(_SMALL, texts[6:]))),
-            rows("first", key=firsts[0], n=firsts[1], x=firsts[2], **dict(zip(_SMALL, firsts[3:]))),
+            rows("text", text_key=texts, n=total(times), known=total(times * (alone > 0)[pair]), ends=total(times * end[pair]),
+                 x=total(times * x[pair]), base=total(times * base[pair]), **small),
+            rows("first", key=firsts, n=total_of_first(n[seen]), x=total_of_first(share[seen]), **small_of_first),
             rows("unseen", key=before[pair[unseen]], text_key=key[unseen], n=times[unseen]),
             rows("having", key=having, n=np.array([(n == r).sum() for r in having])),
         ])
