@@ -37,7 +37,9 @@ def _decimal_or_zero(c: str) -> F.Column:
     return F.coalesce(F.col(c).cast(AMOUNT_DECIMAL), F.lit(0).cast(AMOUNT_DECIMAL))
 
 
-def _with_rate(staged_port_costs: DataFrame, rates: Mapping[str, str]) -> DataFrame:
+def with_rate(staged_port_costs: DataFrame, rates: Mapping[str, str] = config.FX_RATES_TO_USD) -> DataFrame:
+    """Every staged line with its `_rate` and its amounts in US dollars, all of
+    them NULL in an unknown currency."""
     fees = _decimal_or_zero(FEE_COLUMNS[0])
     for c in FEE_COLUMNS[1:]:
         fees = fees + _decimal_or_zero(c)
@@ -55,7 +57,7 @@ def usd_port_lines(staged_port_costs: DataFrame,
     """Staged port-cost lines with a known currency, plus fees_usd and
     canal_usd: fees = (agency + pilotage + towage + dues + mooring) × rate and
     canal = canal × rate, a NULL part counting 0, in exact decimals."""
-    return _with_rate(staged_port_costs, rates).filter(F.col("_rate").isNotNull()).drop("_rate")
+    return with_rate(staged_port_costs, rates).filter(F.col("_rate").isNotNull()).drop("_rate")
 
 
 def convert_to_usd(staged_port_costs: DataFrame,

@@ -127,6 +127,11 @@ def voyage_base(staged_voyages: DataFrame, staged_invoices: DataFrame, laytime:
         .join(charterers.select(F.col("charterer_name").alias("charterer"), "charterer_id"), "charterer", "left")
         .join(cargoes.select("cargo_grade", "cargo_id"), "cargo_grade", "left")
     )
+    return with_reasons(j)
+
+
+def with_reasons(joined: DataFrame) -> DataFrame:
+    """Voyages with their partners' columns and `unsound_reasons`, an array."""
     reasons = [
         F.when(F.col("invoices").isNull(), F.lit("no_invoice")),
         F.when(F.col("invoices") > 1, F.lit("several_invoices")),
@@ -139,7 +144,7 @@ def voyage_base(staged_voyages: DataFrame, staged_invoices: DataFrame, laytime:
         F.when(F.coalesce(F.col("port_lines"), F.lit(0)) != F.coalesce(F.col("known_lines"), F.lit(0)),
                F.lit("unknown_currency")),
     ]
-    return j.select(
+    return joined.select(
         "*",
         F.filter(F.array(*reasons), lambda r: r.isNotNull()).alias("unsound_reasons"),
     )

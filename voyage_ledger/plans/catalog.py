@@ -513,6 +513,18 @@ def claims_stream_latest(spark, source_dir):
     return run(spark, path, _job_dir(spark, "claims-stream", source_dir), glob=glob)
 
 
+def live_voyage_results(spark, source_dir):
+    from voyage_ledger.streaming import voyage_results
+    from voyage_ledger.streaming.common import table_source
+
+    wb = _wb(spark, source_dir)
+    sources = {name: table_source(source_dir, name) for name in voyage_results.SOURCES}
+    return voyage_results.live_voyage_results(
+        spark, sources, wb.latest_claim, wb.dim_vessel, _job_dir(spark, "live-results", source_dir),
+    ).select("voyage_id", "imo_number", "cp_date", "gross_freight_revenue_usd", "total_voyage_cost_usd",
+             "net_voyage_result_usd", "tce_usd")
+
+
 # -- models --------------------------------------------------------------------
 
 def dispute_risk_model(spark, source_dir):
