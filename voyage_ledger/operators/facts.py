@@ -203,6 +203,12 @@ LEG_COLUMNS = (
     "destination_port_id", "start_date", "end_date", "leg_days", "sts_transfer", "disputed",
     "bunker_grade", "ws_points", "flat_rate_usd_per_mt", "est_tce",
 )
+LEG_SCHEMA = (
+    "leg_id long, voyage_id string, leg_type string, imo_number string, charterer_id int, cargo_id int, origin_port_id int, "
+    "destination_port_id int, start_date date, end_date date, leg_days double, sts_transfer boolean, disputed boolean, "
+    "bunker_grade string, ws_points double, flat_rate_usd_per_mt double, est_tce double, allocated_freight_usd double, "
+    "bunker_cost_usd double, port_cost_usd double, canal_transit_usd double, demurrage_cost_usd double, tce double"
+)
 MONEY_COLUMNS = (
     "allocated_freight_usd", "bunker_cost_usd", "port_cost_usd", "canal_transit_usd",
     "demurrage_cost_usd", "tce",

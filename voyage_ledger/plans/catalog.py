@@ -12,7 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voyage_ledger import config
-from voyage_ledger.operators import analytics, cleaning, dropped, facts, linkage, quality, reports
+from voyage_ledger.operators import (
+    accruals,
+    analytics,
+    cleaning,
+    dropped,
+    facts,
+    linkage,
+    mentions,
+    names,
+    ports,
+    purchases,
+    quality,
+    reports,
+)
 from voyage_ledger.plans.workbench import Workbench
 from voyage_ledger.session import files_below
 from voyage_ledger.sources import broker, sheets
@@ -453,6 +466,41 @@ def vessel_utilization(spark, source_dir):
     return analytics.vessel_utilization(wb.voyage_legs, wb.stage_voyages)
 
 
+def broker_mentions(spark, source_dir):
+    wb = _wb(spark, source_dir)
+    return mentions.broker_mentions(read_broker_messages(spark, source_dir), wb.stage_voyages, wb.stage_vessels)
+
+
+def monthly_accruals(spark, source_dir):
+    return accruals.monthly_accruals(_wb(spark, source_dir).voyage_legs)
+
+
+def port_congestion(spark, source_dir):
+    wb = _wb(spark, source_dir)
+    return ports.port_congestion(ports.port_stays(wb.stage_laytime, wb.stage_voyages))
+
+
+def bunker_price_moves(spark, source_dir):
+    return purchases.bunker_price_moves(_wb(spark, source_dir).stage_bunker_stems)
+
+
+def revenue_leakage(spark, source_dir):
+    wb = _wb(spark, source_dir)
+    return purchases.revenue_leakage(wb.stage_voyages, wb.stage_invoices, freight_arithmetic_check(spark, source_dir),
+                                     wb.latest_claim)
+
+
+def misspelt_names(spark, source_dir):
+    wb = _wb(spark, source_dir)
+    return names.misspelt_names(names.names_in_use({
+        "port": [(wb.stage_voyages, "load_port"), (wb.stage_voyages, "discharge_port"), (wb.stage_voyages, "ballast_origin"),
+                 (wb.stage_bunker_stems, "bunker_port"), (wb.stage_port_costs, "port"),
+                 (wb.stage_open_positions, "load_port"), (wb.stage_open_positions, "disch_port")],
+        "charterer": [(wb.stage_voyages, "charterer"), (wb.stage_invoices, "charterer"), (wb.stage_laytime, "charterer"),
+                      (wb.stage_open_positions, "charterer")],
+    }))
+
+
 # -- jobs ----------------------------------------------------------------------
 
 def _job_dir(spark: SparkSession, job: str, source_dir: str) -> str:

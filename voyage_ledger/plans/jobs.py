@@ -20,6 +20,7 @@ from voyage_ledger.plans import catalog
 from voyage_ledger.session import files_below
 from voyage_ledger.sources import broker
 from voyage_ledger.sources.exports import write_export_csv, write_export_json
+from voyage_ledger.sources.keyed_table import KeyedTable
 from voyage_ledger.sources.landing import land_exports
 
 
@@ -133,11 +134,26 @@ def new_version() -> str:
     return f"v{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def read_mart(spark: SparkSession, mart_dir: str, table: str) -> DataFrame:
-    version = current_version(spark, mart_dir)
+def read_mart(spark: SparkSession, mart_dir: str, table: str, version: str | None = None) -> DataFrame:
+    """A table of the current version, or of an earlier `version`."""
+    root, version = mart_dir.rstrip("/"), version or current_version(spark, mart_dir)
     if version is None:
         raise FileNotFoundError(f"no published mart in {mart_dir}")
-    return spark.read.parquet(f"{mart_dir.rstrip('/')}/{version}/{table}")
+    if table == "voyage_legs" and (merged := merged_legs(spark, root, version)):
+        return legs_table(spark, root).read(merged)
+    return spark.read.parquet(f"{root}/{version}/{table}")
+
+
+def legs_table(spark: SparkSession, mart_dir: str) -> KeyedTable:
+    """The leg fact that later batches are merged into."""
+    return KeyedTable(spark, f"{mart_dir.rstrip('/')}/merged_legs", facts.LEG_SCHEMA, ["voyage_id"], buckets=32)
+
+
+def merged_legs(spark: SparkSession, mart_dir: str, version: str) -> int | None:
+    """The manifest of the leg fact that a merged version has; None if the
+    version was built in full."""
+    where = f"{mart_dir.rstrip('/')}/{version}/merged_legs"
+    return spark.read.parquet(where).first()[0] if files_below(spark, where) else None
 
 
 def publish(spark: SparkSession, mart_dir: str, version: str) -> None:

@@ -2,12 +2,14 @@
 published mart.
 
 A batch is built like a full mart (its own workbench), then merged by leg
-voyage id: legs of voyages in the batch replace earlier ones, all others are
-kept.  Dimension keys new to the mart get ids after the current maximum, so
+voyage id: a voyage in the batch loses its earlier legs and gets those that the
+batch has for it, none if it has become unsound; all others are kept.  The leg
+fact lies in buckets, of which a merge rewrites only those that the batch
+touches.  Dimension keys new to the mart get ids after the current maximum, so
 existing ids never change; batch legs are re-pointed to the merged ids by
-key.  The merged mart is written as a new version and only then published,
-so a stop leaves the previous version current and re-running the batch gives
-the same result.
+key.  Each merge is a new version that is published when it is complete, so a
+stop leaves the previous version current and re-running the batch gives the
+same result.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voyage_ledger.operators.sequence import dense_number
-from voyage_ledger.plans.jobs import current_version, new_version, publish
+from voyage_ledger.plans.jobs import current_version, legs_table, merged_legs, new_version, publish
 from voyage_ledger.plans.workbench import Workbench
 from voyage_ledger.session import files_below
 from voyage_ledger.sources.tables import RawTables
@@ -76,27 +78,34 @@ def merge_voyage_legs(spark: SparkSession, mart_dir: str, batch: RawTables, vers
     legs = _remap(legs, wb.dim_charterer, dims["dim_charterer"], "charterer_id", ["charterer_name"], ["charterer_id"])
     legs = _remap(legs, wb.dim_cargo, dims["dim_cargo"], "cargo_id", ["cargo_grade"], ["cargo_id"])
     legs = legs.select(*cols)
+    table = legs_table(spark, root)
+    base = merged_legs(spark, root, cur) if cur else 0
+    if base is None:
+        # The version before was built in full: its legs are put into buckets first.
+        table.merge(spark.read.parquet(f"{root}/{cur}/voyage_legs"), base=0)
+        base = table.manifest()["number"]
+    old = table.read(base)
+    # Replaced legs keep their id; new legs are numbered after the maximum.
+    ends = F.explode(F.array(F.lit("-L"), F.lit("-B")))
+    keys = wb.stage_voyages.select("voyage_id", ends.alias("end")).select(F.concat("voyage_id", "end").alias("voyage_id")).distinct()
+    start = old.select(F.coalesce(F.max("leg_id"), F.lit(0))).scalar() if cur else F.lit(0)
+    legs = legs.join(old.select("voyage_id", F.col("leg_id").alias("_old_id")), "voyage_id", "left").checkpoint(eager=True)
+    known = legs.filter(F.col("_old_id").isNotNull()).withColumn("leg_id", F.col("_old_id"))
+    fresh = dense_number(legs.filter(F.col("_old_id").isNull()), "leg_id", "_n").withColumn("leg_id", start + F.col("_n"))
+    legs = known.select(*cols).unionByName(fresh.select(*cols))
+    table.merge(keys.join(legs, "voyage_id", "left"), gone=F.col("leg_id").isNull(), base=base)
+    merged = table.manifest()["number"]
+
+    vessels, dates = wb.dim_vessel, wb.dim_date
     if cur:
-        old = spark.read.parquet(f"{root}/{cur}/voyage_legs")
-        kept = old.join(legs.select("voyage_id"), "voyage_id", "left_anti")
-        # Replaced legs keep their id; new legs are numbered after the maximum.
-        old_ids = old.select("voyage_id", F.col("leg_id").alias("_old_id"))
-        start = old.select(F.coalesce(F.max("leg_id"), F.lit(0))).scalar()
-        legs = legs.join(old_ids, "voyage_id", "left").checkpoint(eager=True)
-        known = legs.filter(F.col("_old_id").isNotNull()).withColumn("leg_id", F.col("_old_id"))
-        fresh = dense_number(legs.filter(F.col("_old_id").isNull()), "leg_id", "_n").withColumn("leg_id", start + F.col("_n"))
-        legs = known.select(*cols).unionByName(fresh.select(*cols))
-        merged = kept.unionByName(legs.select(*cols))
         vessels = (spark.read.parquet(f"{root}/{cur}/dim_vessel")
                    .join(wb.dim_vessel.select("imo_number"), "imo_number", "left_anti").unionByName(wb.dim_vessel))
         dates = spark.read.parquet(f"{root}/{cur}/dim_date").unionByName(wb.dim_date).distinct()
-    else:
-        merged, vessels, dates = legs, wb.dim_vessel, wb.dim_date
     vdir = f"{root}/{version}"
-    merged.write.mode("overwrite").parquet(f"{vdir}/voyage_legs")
-    vessels.write.mode("overwrite").parquet(f"{vdir}/dim_vessel")
-    dates.write.mode("overwrite").parquet(f"{vdir}/dim_date")
+    vessels.write.parquet(f"{vdir}/dim_vessel")
+    dates.write.parquet(f"{vdir}/dim_date")
     for name, df in dims.items():
-        df.write.mode("overwrite").parquet(f"{vdir}/{name}")
+        df.write.parquet(f"{vdir}/{name}")
+    spark.range(merged, merged + 1).coalesce(1).write.parquet(f"{vdir}/merged_legs")
     publish(spark, root, version)
-    return spark.read.parquet(f"{vdir}/voyage_legs")
+    return table.read(merged)

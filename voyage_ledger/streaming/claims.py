@@ -4,8 +4,8 @@ stream in.
 A claim row can only be read once its sheet's header row is known, and the
 header may have arrived in an earlier micro-batch, so each batch merges the
 header rows it sees into a small header table (one row per workbook) kept
-beside the output.  Claims are then upserted by voyage reference, the row
-that comes last by (workbook, row_no) winning.
+beside the output.  Claims are then merged by voyage reference into a stored
+table, the row that comes last by (workbook, row_no) winning.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from voyage_ledger import config
 from voyage_ledger.operators.staging import stage_demurrage_claims
 from voyage_ledger.session import files_below
+from voyage_ledger.sources.keyed_table import KeyedTable
 from voyage_ledger.sources.sheets import normalized_cells
 from voyage_ledger.sources.tables import RAW_SCHEMAS
-from voyage_ledger.streaming.common import read_upserted, run_to_end, write_batch
+from voyage_ledger.streaming.common import run_to_end, write_batch
 
-CLAIM_SCHEMA = "voy_ref string, claimed_usd double, agreed_usd double, status string"
+CLAIM_SCHEMA = "voy_ref string, claimed_usd double, agreed_usd double, status string, workbook string, row_no long"
 _HEADER_SCHEMA = "workbook string, sheet string, row_no long, cells array<string>"
 
 
@@ -33,6 +34,10 @@ def _header_rows(rows: DataFrame) -> DataFrame:
     return rows.filter(cond)
 
 
+def _claims(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out_dir.rstrip('/')}/claims", CLAIM_SCHEMA, ["voy_ref"])
+
+
 def start_claims_stream(spark: SparkSession, tracker_path: str, out_dir: str, available_now: bool = True,
                         max_files_per_trigger: int = 1, glob: str = "*.parquet"):
     root = out_dir.rstrip("/")
@@ -48,10 +53,12 @@ def start_claims_stream(spark: SparkSession, tracker_path: str, out_dir: str, av
         # Header rows of earlier batches make this batch's rows readable.
         claims = stage_demurrage_claims(batch.unionByName(earlier))
         staged = claims.join(batch.select("workbook", "row_no"), ["workbook", "row_no"], "left_semi")
-        last = staged.filter(F.col("voy_ref").isNotNull()).groupBy("voy_ref").agg(
+        found = staged.filter(F.col("voy_ref").isNotNull()).select(*_claims(spark, root).schema.names)
+        stored = _claims(spark, root).read().join(found.select("voy_ref").distinct(), "voy_ref", "left_semi")
+        last = found.unionByName(stored).groupBy("voy_ref").agg(
             F.max_by(F.struct("claimed_usd", "agreed_usd", "status", "workbook", "row_no"),
                      F.struct("workbook", "row_no")).alias("c"))
-        write_batch(last.select("voy_ref", "c.*"), f"{root}/claims", batch_id)
+        _claims(spark, root).merge(last.select("voy_ref", "c.*"), batch_id)
 
     writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -62,7 +69,4 @@ def claims_stream_latest(spark: SparkSession, tracker_path: str, out_dir: str, g
     """Run the claims stream over what is available; return the current
     latest claim per voyage reference."""
     run_to_end(start_claims_stream(spark, tracker_path, out_dir, glob=glob))
-    cur = read_upserted(spark, f"{out_dir.rstrip('/')}/claims", ["voy_ref"],
-                        CLAIM_SCHEMA + ", workbook string, row_no long", order=("workbook", "row_no"))
-    return cur.select("voy_ref", "claimed_usd", "agreed_usd", "status")
-
+    return _claims(spark, out_dir).read().select("voy_ref", "claimed_usd", "agreed_usd", "status")
