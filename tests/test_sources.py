@@ -7,6 +7,7 @@ import zipfile
 
 from voyage_ledger import config
 from voyage_ledger.operators.staging import stage_open_positions
+from voyage_ledger.sources import broker
 from voyage_ledger.sources.exports import read_export_csv, write_export_csv
 from voyage_ledger.sources.tables import RAW_SCHEMAS
 from voyage_ledger.sources.workbook import read_workbook_cells
@@ -84,3 +85,15 @@ def test_csv_export_round_trip(spark):
     got = sorted((r.voyage_id, r.vessel_name, r.laden_days, r.charterer, r.row_no) for r in back.collect())
     assert [g[:4] for g in got] == sorted(rows)
     assert sorted(g[4] for g in got) == [1, 2]
+
+
+def test_feed_line_must_be_one_object(spark):
+    """Lines made up for the test: one that closes the list around it and opens
+    it again, one with text behind it, and one that repeats a key."""
+    good = '{"message_id":"m","received_at":"r","from":"f","subject":"s","body":5}'
+    lines = [good, good + '],"lines":[' + good, good + "," + good, good + " x", good + '],"other":[' + good,
+             '{"message_id":"a","message_id":"b","received_at":null,"from":"f","subject":"s","body":"]}"}', "[" + good + "]"]
+    feed = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "feed_file string, line_no long, line string")
+    got = {r.line_no: (r.message_id, r.received_at, r.body) for r in broker.read_broker_messages(feed).collect()}
+    assert got == {0: ("m", "r", "5"), 5: ("b", None, "]}")}
+    assert {r.line_no for r in broker.quarantined_broker_lines(feed).collect()} == {1, 2, 3, 4, 6}

@@ -13,27 +13,34 @@ from pyspark.sql import functions as F
 from voyage_ledger.functions.text import strip
 
 MESSAGE_KEYS = ("message_id", "received_at", "from", "subject", "body")
-_SCHEMA = ", ".join(f"`{k}` string" for k in MESSAGE_KEYS)
 
 
 def _parsed(feed: DataFrame) -> DataFrame:
     line = F.col("line")
     # Inside a list the line must be exactly one object: a second one, or text
-    # before or after it, makes another list or none.
-    listed = F.from_json(F.concat(F.lit('{"lines":['), line, F.lit('],"end":1}')),
-                         "lines array<map<string,string>>, end int", {"allowSingleQuotes": "false"})
-    keys = F.when((F.size(listed["lines"]) == 1) & (listed["end"] == 1), F.map_keys(listed["lines"][0]))
-    missing = F.filter(F.array(*[F.lit(k) for k in MESSAGE_KEYS]), lambda k: ~F.array_contains(keys, k))
+    # before or after it, makes another list, another key beside it, or none.
+    listed = F.concat(F.lit('{"lines":['), line, F.lit('],"end":1}'))
     blank = strip(line) == ""
+    read = F.struct(
+        F.from_json(listed, "lines array<map<string,string>>, end int", {"allowSingleQuotes": "false"}).alias("json"),
+        F.size(F.json_object_keys(listed)).alias("keys"))
+    # As a generated row, so that filters use what is parsed and don't parse again.
+    parsed = feed.select("feed_file", "line_no", line.isNull().alias("_null"), blank.alias("_blank"),
+                         F.explode(F.array(read)).alias("_read"))
+    one = (F.size("_read.json.lines") == 1) & (F.col("_read.json.end") == 1) & (F.col("_read.keys") == 2)
+    parsed = parsed.withColumn("m", F.when(one, F.col("_read.json.lines")[0]))
+    missing = F.filter(F.array(*[F.lit(k) for k in MESSAGE_KEYS]), lambda k: ~F.map_contains_key("m", k))
     reason: Column = (
-        F.when(line.isNull() | blank, F.lit(None))
-        .when(keys.isNull(), F.lit("not a JSON object"))
+        F.when(F.col("_null") | F.col("_blank"), F.lit(None))
+        .when(F.col("m").isNull(), F.lit("not a JSON object"))
         .when(F.size(missing) > 0, F.concat(F.lit("missing key: "), F.array_join(missing, ", ")))
     )
-    return feed.select(
-        "feed_file", "line_no", line.isNull().alias("_null"), blank.alias("_blank"), reason.alias("reason"),
-        F.from_json(line, _SCHEMA).alias("m"),
-    )
+    return parsed.withColumn("reason", reason)
+
+
+def _value(key: str) -> Column:
+    """The last value of a key, which counts if a line repeats it."""
+    return F.element_at(F.filter(F.map_entries("m"), lambda e: e["key"] == key), -1)["value"]
 
 
 def read_broker_messages(feed: DataFrame) -> DataFrame:
@@ -41,13 +48,8 @@ def read_broker_messages(feed: DataFrame) -> DataFrame:
     decoded JSON text (a non-string value as its JSON text), `from` renamed
     to from_addr, and the source file and line number.  Blank lines and
     malformed lines give no row (see `quarantined_broker_lines`)."""
-    p = _parsed(feed)
-    ok = p.filter(~F.col("_null") & ~F.col("_blank") & F.col("reason").isNull())
-    return ok.select(
-        "feed_file", "line_no", F.col("m.message_id").alias("message_id"),
-        F.col("m.received_at").alias("received_at"), F.col("m.from").alias("from_addr"),
-        F.col("m.subject").alias("subject"), F.col("m.body").alias("body"),
-    )
+    ok = _parsed(feed).filter(~F.col("_null") & ~F.col("_blank") & F.col("reason").isNull())
+    return ok.select("feed_file", "line_no", *[_value(k).alias("from_addr" if k == "from" else k) for k in MESSAGE_KEYS])
 
 
 def quarantined_broker_lines(feed: DataFrame) -> DataFrame:
