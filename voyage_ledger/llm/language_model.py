@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from voyage_ledger.llm.words import find_words, mix, ragged, slices
 from voyage_ledger.session import free_unused, work_dir
 
-#: Tokens in a bucket, and bytes of text that are counted at a time.
+#: Tokens in a bucket, and those that are counted at a time.
 BUCKET_TOKENS = 2_000_000
-SLICE_BYTES = 8 << 20
+COUNTED_TOKENS = 1_200_000
 #: The largest count that is discounted.
 DISCOUNTED = 5
 #: Stand for the beginning and the end of a text among the hashed words.
@@ -81,13 +81,21 @@ def good_turing(having: dict[int, int]) -> np.ndarray:
 def _tokens(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Runs of texts as tokens: the first text's row; and each token, the one
     before it, and the number of its text."""
-    for piece in slices(batch["text"], SLICE_BYTES):
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    first = 0
+    for piece in slices(batch["text"]):
         words = find_words(piece)
         sizes = np.diff(words.first) + 1
         token = np.insert(words.hashes, words.first[1:], END)
         before = np.concatenate([[BEGIN], token[:-1]])
         before[np.cumsum(sizes) - sizes] = BEGIN
-        yield piece.first, token, before, np.repeat(np.arange(len(sizes)), sizes)
+        held.append((token, before, np.repeat(np.arange(len(sizes)) + piece.first - first, sizes)))
+        end = piece.first + len(sizes)
+        if end == len(batch) or sum(len(h[0]) for h in held) >= COUNTED_TOKENS:
+            parts = [np.concatenate(x) for x in zip(*held)]
+            held.clear()
+            yield first, *parts
+            first = end
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
