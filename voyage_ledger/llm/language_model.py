@@ -7,8 +7,8 @@ proportion to their own probability, with a weight that makes all followers add
 up to exactly 1.  Words never seen at all share what single words lose.
 
 Counts grow with the corpus, so no task ever holds them all.  Pairs are dealt by
-their second word into buckets of bounded size.  A word that would fill a bucket
-alone is dealt by the first word instead, and a pair that would do so by text;
+their second word into buckets of bounded size.  A word that would fill much of a
+bucket is dealt by the first word instead, and a pair that would do so by text;
 there are few of both, so their counts are sent along.  A bucket then knows all
 that its pairs need but the first word's totals.  The
 logarithm of a probability is a sum, so the buckets' shares are added up per text
@@ -32,6 +32,9 @@ from voyage_ledger.session import free_unused, work_dir
 #: Tokens in a bucket, and those that are counted at a time.
 BUCKET_TOKENS = 2_000_000
 COUNTED_TOKENS = 1_200_000
+#: Passes over the texts.  Each deals its share of the buckets, so more of them
+#: take less disk at a time and read the texts more often.
+PASSES = 2
 #: The largest count that is discounted.
 DISCOUNTED = 5
 #: Stand for the beginning and the end of a text among the hashed words.
@@ -41,8 +44,8 @@ _U = np.uint64
 
 class Totals(NamedTuple):
     """Learned tokens, distinct ones and texts; discounts of the counts 1 to
-    DISCOUNTED; what discounting takes from all words; the words that fill a
-    bucket alone, sorted, with their counts; and the pairs that do, by hash."""
+    DISCOUNTED; what discounting takes from all words; the words that fill
+    much of a bucket, sorted, with their counts; and such pairs, by hash."""
     tokens: int
     distinct: int
     texts: int
@@ -140,7 +143,7 @@ def _totals(words: DataFrame, most: int) -> Totals:
     having = {r: all_of[f"n{r}"] for r in range(1, DISCOUNTED + 2)}
     shares = good_turing(having)
     freed = sum((1 - shares[r]) * r * having[r] for r in range(1, DISCOUNTED + 1))
-    # There are fewer such words than buckets.
+    # There are at most as many such words as parts of this size.
     frequent = words.filter(F.col("n") > most).collect()
     return Totals(all_of["tokens"], all_of["distinct"], all_of["texts"], shares, freed, *_sorted_counts(frequent, "word"))
 
@@ -153,9 +156,9 @@ def _place(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return known[at] == values, at
 
 
-def _deal_pairs(totals: Totals, buckets: int):
-    """Texts to one row per bucket with its distinct pairs, how often learned
-    texts have each, and the texts that hold it."""
+def _deal_pairs(totals: Totals, buckets: int, turn: int):
+    """Texts to one row per bucket of this pass with its distinct pairs, how often
+    learned texts have each, and the texts that hold it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             learned, keys = batch["learned"].to_numpy(zero_copy_only=False).astype(bool), batch["key"].to_numpy()
@@ -165,6 +168,10 @@ def _deal_pairs(totals: Totals, buckets: int):
                     filling = _place(_pair_hash(word, before), totals.pairs)[0]
                     by = np.where(filling, keys[start:][text].view(np.uint64), by)
                 bucket = (mix(by) % _U(buckets)).astype(np.int64)
+                due = bucket % PASSES == turn
+                if not due.any():
+                    continue
+                word, before, text, bucket = word[due], before[due], text[due], bucket[due]
                 order = np.lexsort((before, word, bucket))
                 word, before, text, bucket = word[order], before[order], text[order], bucket[order]
                 new_pair = np.concatenate(
@@ -271,7 +278,7 @@ def text_probabilities(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
     texts = docs.select(row_key.alias("key"), F.coalesce(learn, F.lit(False)).alias("learned"), F.col(text_col).alias("text"))
     texts.filter("learned").select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(
         F.sum("n").alias("n")).write.parquet(f"{folder}/words")
-    totals = _totals(spark.read.parquet(f"{folder}/words"), BUCKET_TOKENS)
+    totals = _totals(spark.read.parquet(f"{folder}/words"), BUCKET_TOKENS // 8)
     free_unused(spark)
 
     # First words' shares of the pairs that are dealt by text.
@@ -280,7 +287,7 @@ def text_probabilities(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
         pairs = texts.filter("learned").select("text").mapInArrow(
             _count_pairs(totals), "pair long, word long, before long, n long").groupBy("pair").agg(
             F.min("word").alias("word"), F.min("before").alias("before"), F.sum("n").alias("n")).filter(
-            F.col("n") > BUCKET_TOKENS).collect()
+            F.col("n") > BUCKET_TOKENS // 8).collect()
         if pairs:
             hashes, counts = _sorted_counts(pairs, "pair")
             totals = totals._replace(pairs=hashes, pair_counts=counts)
@@ -289,9 +296,10 @@ def text_probabilities(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
             filling = spark.createDataFrame([(r["before"], r["n"], x) for r, x in zip(pairs, shares_of)], filling.schema)
 
     buckets = 1 + totals.tokens // BUCKET_TOKENS
-    texts.mapInArrow(_deal_pairs(totals, buckets), _PAIRS).groupBy("bucket").applyInArrow(
-        _weigh_pairs(totals), _SHARES).write.partitionBy("kind").parquet(f"{folder}/shares")
-    free_unused(spark)
+    for turn in range(min(PASSES, buckets)):
+        texts.mapInArrow(_deal_pairs(totals, buckets, turn), _PAIRS).groupBy("bucket").applyInArrow(
+            _weigh_pairs(totals), _SHARES).write.partitionBy("kind").mode("append").parquet(f"{folder}/shares")
+        free_unused(spark)
     shares = spark.read.schema(_SHARES).parquet(f"{folder}/shares")
     having = shares.filter("kind = 'having'").groupBy("key").agg(F.sum("n").alias("n")).collect()
     keeps = good_turing({r["key"]: r["n"] for r in having})
