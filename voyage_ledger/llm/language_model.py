@@ -18,6 +18,7 @@ and the first words' shares come from a table partitioned by word.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -296,13 +297,16 @@ def text_probabilities(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
             filling = spark.createDataFrame([(r["before"], r["n"], x) for r, x in zip(pairs, shares_of)], filling.schema)
 
     buckets = 1 + totals.tokens // BUCKET_TOKENS
-    for turn in range(min(PASSES, buckets)):
+    having: Counter[int] = Counter()
+    passes = [f"{folder}/shares/{turn}" for turn in range(min(PASSES, buckets))]
+    for turn, path in enumerate(passes):
         texts.mapInArrow(_deal_pairs(totals, buckets, turn), _PAIRS).groupBy("bucket").applyInArrow(
-            _weigh_pairs(totals), _SHARES).write.partitionBy("kind").mode("append").parquet(f"{folder}/shares")
+            _weigh_pairs(totals), _SHARES).write.partitionBy("kind").parquet(path)
+        counted = spark.read.schema(_SHARES).parquet(path).filter("kind = 'having'").groupBy("key").agg(F.sum("n").alias("n"))
+        having.update({r["key"]: r["n"] for r in counted.collect()})
         free_unused(spark)
-    shares = spark.read.schema(_SHARES).parquet(f"{folder}/shares")
-    having = shares.filter("kind = 'having'").groupBy("key").agg(F.sum("n").alias("n")).collect()
-    keeps = good_turing({r["key"]: r["n"] for r in having})
+    shares = spark.read.schema(_SHARES).parquet(*passes)
+    keeps = good_turing(having)
 
     freed = sum((F.col(name) * float(r * (1 - keeps[r])) for r, name in enumerate(_SMALL, start=1)), F.lit(0.0))
     shares.filter("kind = 'first'").select("key", "n", "x", freed.alias("freed")).unionByName(
