@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -58,7 +59,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def free_unused(spark: SparkSession) -> None:
     """Lets Spark delete the shuffle files and checkpoints of tables that are no
     longer in use.  It does so only when the JVM collects garbage, which a
-    driver with free memory may not do before an iterative job ends."""
+    driver with free memory may not do before an iterative job ends; and what
+    Python still refers to, be it in a cycle, counts as in use there."""
+    gc.collect()
     spark._jvm.System.gc()
 
 
