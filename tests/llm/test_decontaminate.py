@@ -1,5 +1,8 @@
 import random
 import re
+import time
+
+from pyspark.sql import functions as F
 
 from voyage_ledger.llm.decontaminate import find_contamination
 
@@ -71,3 +74,13 @@ def test_empty_tables_and_clashing_columns(spark):
     assert [r.asDict() for r in find_contamination(docs, none).collect()] == [
         {"doc_id": 1, "text": "a b", "n_words": 2, "n_hit": 0, "items": [], "longest_match": 0, "contaminated": False}]
     assert find_contamination(docs.limit(0), none).count() == 0
+
+
+def test_thousands_of_texts_with_one_opening(spark):
+    """Documents and benchmark texts that all begin alike; made up for the test."""
+    opening = " ".join(f"o{i}" for i in range(30))
+    items = spark.createDataFrame([(f"i{n:04}", f"{opening} item {n}") for n in range(3000)], "item_id string, text string")
+    docs = spark.createDataFrame([(n, f"{opening} document {n}") for n in range(3000)], "doc_id long, text string")
+    began = time.monotonic()
+    got = find_contamination(docs, items).select("n_hit", F.size("items")).distinct().collect()
+    assert [tuple(r) for r in got] == [(30, 3000)] and time.monotonic() - began < 60

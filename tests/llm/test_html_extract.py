@@ -1,6 +1,8 @@
+import time
+
 import pytest
 
-from voyage_ledger.llm.html_extract import main_texts, read_blocks, text_at
+from voyage_ledger.llm.html_extract import main_texts, page_blocks, text_at
 
 BODY = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p><article>";</script></head><body>
 <header><p>Site name</p></header><nav><ul><li><a href="/">Home page with a long name</a></li></ul></nav><!-- <p>gone</p> -->
@@ -32,7 +34,7 @@ LONG = "A sentence of the story that goes on for quite a while. " * 5
     '<main id="share"><div class="content-with-menu"><p>%s</p></div><div class="sidebar"><p>Gone</p></div></main>',
 ])
 def test_labels_about_furniture_hide_nothing(page):
-    assert text_at(list(read_blocks(page % LONG)), None) == LONG.strip()
+    assert text_at(page_blocks(page % LONG), None) == LONG.strip()
 
 
 @pytest.mark.parametrize("page", [
@@ -42,8 +44,25 @@ def test_labels_about_furniture_hide_nothing(page):
     '<body><h1>Head</h1><p>Lead</p><table><tr><td>%s</td></tr></table></body>',
 ])
 def test_headline_and_lead_stay(page):
-    assert text_at(list(read_blocks(page % LONG)), None) == f"Head\nLead\n{LONG.strip()}"
+    assert text_at(page_blocks(page % LONG), None) == f"Head\nLead\n{LONG.strip()}"
 
 
 def test_empty_table(spark):
     assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+@pytest.mark.parametrize("label", ["social science", "related-work", "share-prices"])
+def test_labels_that_name_the_subject_hide_no_article(label):
+    page = f'<body><div class="{label}"><p>{LONG}</p></div><div class="comments"><p>{LONG * 3}</p></div><nav>Home</nav></body>'
+    assert text_at(page_blocks(page), None) == LONG.strip()
+
+
+def test_articles_side_by_side_all_count():
+    page = f'<main><article class="a"><p>{LONG}</p></article><article class="b"><p>Second. {LONG}</p></article></main>'
+    assert text_at(page_blocks(page), None) == f"{LONG.strip()}\nSecond. {LONG.strip()}"
+
+
+def test_a_megabyte_of_unclosed_tags_is_read_at_once():
+    began = time.monotonic()
+    assert len(page_blocks("<p>Text</p>" + "<a " * 350_000)) == 2
+    assert time.monotonic() - began < 5

@@ -1,7 +1,8 @@
 import hashlib
 import re
+import time
 
-from voyage_ledger.llm.personal_data import find_personal_data
+from voyage_ledger.llm.personal_data import find_personal_data, sure_spans
 from voyage_ledger.llm.queries import personal_data_findings
 
 #: Invented addresses and numbers, made up for the test.
@@ -47,3 +48,9 @@ def test_model_finds_less_strict_forms(spark, data_dir):
     got = {r.doc_id: r for r in find_personal_data(known.union(asked)).filter("doc_id < 0").collect()}
     assert [(s.kind, s.start, s.stop) for s in got[-1].more_spans] == [("phone", 5, 19)]
     assert got[-2].more_spans == [] and got[-2].sure_spans == []
+
+
+def test_a_million_digits_are_read_at_once():
+    began = time.monotonic()
+    assert sure_spans("1" * 1_000_000 + " 10.0.0.1") == [(1_000_001, 1_000_009, "ip")]
+    assert time.monotonic() - began < 10

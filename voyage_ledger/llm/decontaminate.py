@@ -31,8 +31,8 @@ ONE_WORD_IN = 20
 
 class Passages(NamedTuple):
     """A block of benchmark texts: the known words, sorted; the texts as word
-    numbers from 1, each followed by a 0; where the windows start, their
-    lengths and the item of each."""
+    numbers from 1, each followed by a 0; and for each different window where it
+    first starts, its length and the items that have it."""
     known: np.ndarray
     text: np.ndarray
     starts: np.ndarray
@@ -57,8 +57,19 @@ def read_passages(items: list[tuple[str | None, str]], window: int = WINDOW) ->
     flat = np.concatenate(hashes) if hashes else np.zeros(0, dtype=np.uint64)
     known = np.unique(flat[flat != 0])
     text = np.where(flat != 0, np.searchsorted(known, flat) + 1, 0)
-    return Passages(known, text.astype(np.int64), np.array(starts, np.int64), np.array(lengths, np.int64),
-                    np.array(owners, dtype=object))
+    text = text.astype(np.int64)
+    having: dict[bytes, tuple[int, int, set[str]]] = {}
+    for start, length, owner in zip(starts, lengths, owners, strict=True):
+        found = having.setdefault(text[start : start + length].tobytes(), (start, length, set()))
+        if owner is not None:
+            found[2].add(owner)
+    # Windows with the same items share one set, which is added to a document once.
+    shared: dict[frozenset[str], frozenset[str]] = {}
+    items_of = np.empty(len(having), dtype=object)
+    for i, (_, _, owners_of) in enumerate(having.values()):
+        items_of[i] = shared.setdefault(frozenset(owners_of), frozenset(owners_of))
+    return Passages(known, text, np.array([h[0] for h in having.values()], np.int64),
+                    np.array([h[1] for h in having.values()], np.int64), items_of)
 
 
 def number_words(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -166,6 +177,7 @@ def _search(passages: Passages):
             hit = [set(x) for x in batch["_hit_words"].to_pylist()]
             items = [set(x) for x in batch["_items"].to_pylist()]
             longest = np.array(batch["_longest"].to_pylist(), dtype=np.int64)
+            added: list[set[int]] = [set() for _ in range(n)]
             if total:
                 text = np.concatenate(kept_words)
                 where = np.array(starts, dtype=np.int64)
@@ -175,8 +187,9 @@ def _search(passages: Passages):
                 for w, place, s in zip(windows.tolist(), places.tolist(), stretch.tolist(), strict=True):
                     doc, first = docs[s], int(place - where[s, 0] + where[s, 1])
                     hit[doc].update(range(first, first + int(passages.lengths[w])))
-                    if passages.items[w] is not None:
-                        items[doc].add(passages.items[w])
+                    if id(passages.items[w]) not in added[doc]:
+                        added[doc].add(id(passages.items[w]))
+                        items[doc] |= passages.items[w]
                     longest[doc] = max(longest[doc], reach[place])
             yield with_columns(batch, {
                 "_n_words": pa.array(counts), "_hit_words": pa.array([sorted(x) for x in hit], pa.list_(pa.int64())),

@@ -37,6 +37,10 @@ _MARKED = re.compile(
     re.IGNORECASE)
 #: Classes that say whether a page has such a part, like no-sidebar or content-with-comments.
 _ABOUT = re.compile(r"(?:^|[_-])(?:has|have|no|not|with|without|hide|hides)[_-]", re.IGNORECASE)
+#: Reader comments, which may be longer than the article.
+_REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-]|\d)", re.IGNORECASE)
+#: Labels don't count if they hide this many times the running text they leave.
+MOSTLY = 10
 #: These hold the article and are never furniture by their labels.
 _KEPT = frozenset("html body main article".split())
 #: A new one of these ends an open one of the same set.
@@ -44,17 +48,33 @@ _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr
            "th": {"td", "th"}, "option": {"option"}}
 
 
-def _is_furniture(name: str, labels: Iterable[str]) -> bool:
-    return name in _FURNITURE or name not in _KEPT and any(
-        _MARKED.search(word) and not _ABOUT.search(word) for label in labels for word in label.split())
+def _is_marked(name: str, labels: Iterable[str], marks: re.Pattern) -> bool:
+    """Whether the labels of an element say that it isn't the article."""
+    return name not in _KEPT and any(
+        marks.search(word) and not _ABOUT.search(word) for label in labels for word in label.split())
 
 
-def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
+def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
+    """The page's text blocks.  Labels are only hints: if they would hide nearly all
+    running text other than comments, they name the article's subject, like
+    "social science", and don't count."""
+    hidden = [0]
+    blocks = list(read_blocks(page, _MARKED, hidden))
+    if hidden[0] > MOSTLY * sum(len(text) - linked for _, text, linked in blocks):
+        blocks = list(read_blocks(page, _REPLIES, hidden))
+    return blocks
+
+
+def read_blocks(page: str, marks: re.Pattern, unseen: list[int]) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """(path, text, characters in links) of each text block outside the page's
-    furniture, in order; the path names the block elements around it."""
-    stack: list[tuple[str, str, bool]] = []
+    furniture, in order; the path names the block elements around it.
+
+    Furniture are some elements and those with labels that `marks` finds.  The
+    running text hidden by labels, without comments, is added to `unseen`."""
+    stack: list[tuple[str, str, bool, bool]] = []
     parts: list[str] = []
-    linked = at = hidden = links = 0
+    linked = at = hidden = links = by_label = 0
+    last = max(page.rfind(">"), page.rfind("<!--"))
 
     def flush() -> tuple[tuple[str, ...], str, int] | None:
         nonlocal linked
@@ -65,18 +85,22 @@ def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         return found
 
     def pop_to(depth: int) -> None:
-        nonlocal hidden, links
+        nonlocal hidden, links, by_label
         while len(stack) > depth:
-            name, _, out = stack.pop()
+            name, _, out, only_label = stack.pop()
             hidden -= out
+            by_label -= only_label
             links -= name == "a"
 
     while at <= len(page):
-        tag = _TAG.search(page, at)
+        # Behind the last bracket there are no tags, however many are begun.
+        tag = _TAG.search(page, at) if at <= last else None
         text = page[at : tag.start() if tag else len(page)]
         if text and not hidden:
             parts.append(text)
             linked += len(text) * (links > 0)
+        elif by_label == hidden and not links:
+            unseen[0] += len(text.strip())
         if not tag:
             break
         at = tag.end()
@@ -106,10 +130,13 @@ def read_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                 if stack[i][0] in _CONTAINERS or stack[i][0] in ("ul", "ol", "dl"):
                     break
         labels = {k.lower(): v.strip("\"'") for k, v in _NAMES.findall(tag[3])}
-        out = _is_furniture(name, labels.values())
+        marked = _is_marked(name, labels.values(), marks)
+        out = name in _FURNITURE or marked
+        only_label = marked and name not in _FURNITURE and not _is_marked(name, labels.values(), _REPLIES)
         kind = re.sub(r"\d+", "#", ".".join([name, *sorted(labels.get("class", "").split())]))
-        stack.append((name, kind, out))
+        stack.append((name, kind, out, only_label))
         hidden += out
+        by_label += only_label
         links += name == "a"
     if found := flush():
         yield found
@@ -154,11 +181,18 @@ def widen(blocks: list[tuple[tuple[str, ...], str, int]], steps: tuple[str, ...]
     return core
 
 
+def _is_within(path: tuple[str, ...], steps: tuple[str, ...]) -> bool:
+    """Whether a block lies in the element at `steps`, or, if that is an article,
+    in an article beside it."""
+    here = path[: len(steps)]
+    return here == steps or len(here) == len(steps) and here[:-1] == steps[:-1] and _tag(here[-1]) == _tag(steps[-1]) == "article"
+
+
 def text_at(blocks: list[tuple[tuple[str, ...], str, int]], path: str | None) -> str:
     """The blocks of the article around `path`, or if there are none, around the page's own best."""
     for where in (path, best_container(blocks)[0]):
         steps = widen(blocks, tuple(where.split("/"))) if where else None
-        lines = [text for own, text, _ in blocks if steps and own[: len(steps)] == steps]
+        lines = [text for own, text, _ in blocks if steps and _is_within(own, steps)]
         if lines:
             return "\n".join(lines)
     return "\n".join(text for _, text, _ in blocks)
@@ -168,7 +202,7 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         votes: dict[tuple[str, str], int] = defaultdict(int)
         for host, page in zip(batch["host"].to_pylist(), batch["html"], strict=True):
-            path, score = best_container(list(read_blocks(page.as_py() or "")))
+            path, score = best_container(page_blocks(page.as_py() or ""))
             if path:
                 votes[host, path] += score
         yield pa.RecordBatch.from_arrays(
@@ -178,7 +212,7 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [text_at(list(read_blocks(page.as_py() or "")), path)
+        texts = [text_at(page_blocks(page.as_py() or ""), path)
                  for page, path in zip(batch["html"], batch["path"].to_pylist(), strict=True)]
         yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string())], names=["id", "url", "text"])
 

@@ -370,9 +370,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, percent)
     rows = groups.filter("kept").groupBy(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).agg(
         F.count(F.lit(1)).alias("_rows")).checkpoint(eager=True)
-    text_key = F.xxhash64(text_col)
-    kept = docs.join(small_or_shuffled(rows.select("_id", "_key")),
-                     F.col(id_col).eqNullSafe(F.col("_id")) & (text_key == F.col("_key")), "left_semi")
-    if rows.filter("_rows > 1").isEmpty():
-        return kept
-    return kept.withColumn("_key", text_key).dropDuplicates([id_col, "_key"]).drop("_key")
+    keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.struct("*").alias("row"))
+    kept = keyed.join(small_or_shuffled(rows.select("_id", "_key")),
+                      F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left_semi")
+    if not rows.filter("_rows > 1").isEmpty():
+        kept = kept.dropDuplicates(["id", "key"])
+    return kept.select("row.*")
