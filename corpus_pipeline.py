@@ -22,15 +22,22 @@ from voyage_ledger.llm.secret_scan import find_secrets, mask_secrets
 from voyage_ledger.session import work_dir
 
 
-def _with_text(docs: DataFrame, like: DataFrame) -> DataFrame:
-    """The columns of `like`, with n_chars, if there is one, as the text now has it."""
-    return docs.select(*[F.length("text").cast(kind).alias(c) if c == "n_chars" else F.col(c) for c, kind in like.dtypes])
+def _packed(docs: DataFrame) -> DataFrame:
+    """Each document's text, and its other columns out of the reach of operators
+    that add some of their own."""
+    return docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"))
+
+
+def _unpacked(docs: DataFrame, like: DataFrame, new_text: str | None = None) -> DataFrame:
+    """The packed `docs` with the columns of `like`.  Where the text is a new one,
+    from column `new_text`, n_chars, if there is one, is its length."""
+    made = {"text": F.col(new_text or "text")} | ({"n_chars": F.length(new_text)} if new_text else {})
+    return docs.select(*[made[c].cast(kind).alias(c) if c in made else F.col("_row")[c].alias(c) for c, kind in like.dtypes])
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes out failed lines and drops documents that lose too much."""
-    kept = passing_documents(docs)
-    return _with_text(kept.withColumn("text", F.col("clean_text")), docs)
+    return _unpacked(passing_documents(_packed(docs)), docs, "clean_text")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,13 +47,13 @@ def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold benchmark passages."""
-    found = find_contamination(docs, read_table(spark, folder, "benchmark"))
-    return found.filter(~F.col("contaminated")).select(*docs.columns)
+    found = find_contamination(_packed(docs), read_table(spark, folder, "benchmark"))
+    return _unpacked(found.filter(~F.col("contaminated")), docs)
 
 
 def secret_masking(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Masks credentials; every document stays."""
-    return _with_text(mask_secrets(find_secrets(docs)), docs)
+    return _unpacked(mask_secrets(find_secrets(_packed(docs))), docs, "text")
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
