@@ -28,7 +28,7 @@ def plain_mentions(messages, things):
         for kind, value in things:
             hits = []
             for text in (m["subject"], m["body"]):
-                places = [i for i in range(len(text or "")) if text.startswith(value, i)]
+                places = [m.start() for m in re.finditer(f"(?={re.escape(value)})", text or "")]
                 hits.append(any(not (text[i - 1 : i].isalnum() or text[i + len(value) : i + len(value) + 1].isalnum()) for i in places))
             if any(hits):
                 old = found[m["message_id"], kind, value]
@@ -177,3 +177,31 @@ def test_spellings_equal_all_pairs(spark, folder):
     got = misspelt_names(spark.createDataFrame([("port", n) for n in names], "kind string, name string")).collect()
     assert {tuple(r)[1:] for r in got} == expected and len(got) == len(expected)
     assert {r.kind for r in catalog.misspelt_names(spark, folder).collect()} <= {"port", "charterer"}
+
+
+def test_voyage_file_equals_plain_list(spark, folder):
+    wb = catalog.workbench(spark, folder)
+    tables = [(wb.stage_voyages, "voyage_id", ["cp_date", "laycan_start", "laycan_end", "actual_load_date", "actual_discharge_date"]),
+              (wb.stage_invoices, "invoice_id", ["invoice_date", "payment_date"]),
+              (wb.stage_laytime, "laytime_id", ["nor_tendered", "commencement"]),
+              (wb.stage_bunker_stems, "stem_id", ["stem_date"]), (wb.stage_port_costs, "port_call_id", ["call_date"])]
+    events = defaultdict(set)
+    known = {r.voyage_id: r for r in wb.stage_voyages.collect()}
+    for table, ref, dates in tables:
+        for r in table.collect():
+            for d in dates:
+                if r[d] is not None and r.voyage_id in known:
+                    events[r.voyage_id].add((r[d].date() if isinstance(r[d], dt.datetime) else r[d], d, r[ref]))
+    for v in known.values():
+        if v.actual_load_date is not None and v.ballast_days is not None:
+            events[v.voyage_id].add((v.actual_load_date - dt.timedelta(days=int(v.ballast_days)), "ballast_start", v.voyage_id))
+    got = defaultdict(list)
+    mentioned = defaultdict(set)
+    for r in catalog.voyage_file(spark, folder).orderBy("voyage_id", "event_no").collect():
+        got[r.voyage_id].append((r.event_date, r.event, r.ref))
+        assert r.event_no == len(got[r.voyage_id])
+        if r.event == "message":
+            mentioned[r.voyage_id].add(r.ref)
+    assert {v: [e for e in rows if e[1] != "message"] for v, rows in got.items() if {e[1] for e in rows} != {"message"}} == {
+        v: sorted(rows) for v, rows in events.items()}
+    assert all(rows == sorted(rows) for rows in got.values()) and mentioned

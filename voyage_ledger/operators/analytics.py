@@ -346,18 +346,22 @@ def fx_exposure(staged_port_costs: DataFrame) -> DataFrame:
                     (F.col("local_total") * usd_rate("currency").cast("double")).alias("usd_total"))
 
 
-def broker_daily_volume(messages: DataFrame) -> DataFrame:
-    """Distinct broker messages and lines per received day and sender domain."""
+def received_day() -> Column:
+    """The day on which a broker message was received, NULL if it can't be read."""
     r = strip("received_at")
     iso = F.when(r.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.try_to_date(F.substring(r, 1, 10), "yyyy-MM-dd"))
     # 'Sat, 01 Jan 2022 00:07:57 +0000': the UTC date of that instant, taken
     # from epoch seconds so the session time zone does not matter.
     instant = F.try_to_timestamp(F.regexp_extract(r, r"^[A-Za-z]{3}, (.+)$", 1), F.lit("dd MMM yyyy HH:mm:ss Z"))
     rfc = F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
-    day = F.coalesce(iso, F.when(r.rlike(r"^[A-Za-z]{3}, "), rfc))
+    return F.coalesce(iso, F.when(r.rlike(r"^[A-Za-z]{3}, "), rfc))
+
+
+def broker_daily_volume(messages: DataFrame) -> DataFrame:
+    """Distinct broker messages and lines per received day and sender domain."""
     addr = F.col("from_addr")
     domain = F.when(F.instr(addr, "@") > 0, F.lower(strip(F.substring_index(addr, "@", -1))))
-    return messages.groupBy(day.alias("day"), domain.alias("domain")).agg(
+    return messages.groupBy(received_day().alias("day"), domain.alias("domain")).agg(
         F.count_distinct("message_id").alias("messages"), F.count(F.lit(1)).alias("lines"))
 
 

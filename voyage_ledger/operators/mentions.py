@@ -1,4 +1,5 @@
-"""Which voyages and vessels the broker e-mails are about.
+"""Which voyages and vessels the broker e-mails are about, and the file of
+everything that happened on a voyage.
 
 Voyage ids grow with the business, so they are not searched for one by one.
 Every id and name is filed under one of the words in it, the one that fewest
@@ -8,10 +9,14 @@ is checked against the full text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voyage_ledger.functions.text import strip
+from voyage_ledger.operators.analytics import received_day
+from voyage_ledger.operators.dimensions import ballast_start
 from voyage_ledger.operators.joins import broadcast_if_small
 
 #: Letters and digits of any script.
@@ -58,3 +63,37 @@ def broker_mentions(messages: DataFrame, staged_voyages: DataFrame, staged_vesse
         _stands_in(F.col("body"), F.col("thing.value")).alias("in_body"))
     return found.filter("in_subject or in_body").groupBy("message_id", "kind", "value").agg(
         F.max("in_subject").alias("in_subject"), F.max("in_body").alias("in_body"))
+
+
+#: The dates of a voyage's records that belong in its file, by table.
+_FILED = {
+    "voyages": ("voyage_id", ("cp_date", "laycan_start", "laycan_end", "actual_load_date", "actual_discharge_date")),
+    "invoices": ("invoice_id", ("invoice_date", "payment_date")),
+    "laytime": ("laytime_id", ("nor_tendered", "commencement")),
+    "stems": ("stem_id", ("stem_date",)),
+    "port_costs": ("port_call_id", ("call_date",)),
+}
+
+
+def voyage_file(records: dict[str, DataFrame], messages: DataFrame, found: DataFrame) -> DataFrame:
+    """(voyage_id, event, ref, event_date, event_no): every dated event of each
+    voyage and every e-mail that mentions it, in order of time.
+
+    `records` has the staged tables by their names in this module's list, `found`
+    the `broker_mentions` of `messages`.  Repeated records count once; those of
+    unknown voyages and events without a date are left out."""
+    tables = dict(records)
+    parts = []
+    for name, (ref, dates) in _FILED.items():
+        events = [F.struct(F.lit(d).alias("event"), F.to_date(d).alias("event_date")) for d in dates]
+        if name == "voyages":
+            events.append(F.struct(F.lit("ballast_start").alias("event"), ballast_start().alias("event_date")))
+        parts.append(tables[name].select("voyage_id", F.col(ref).alias("ref"), F.explode(F.array(*events)).alias("e")).select(
+            "voyage_id", "e.event", "ref", "e.event_date"))
+    days = messages.groupBy("message_id").agg(F.min(received_day()).alias("event_date"))
+    parts.append(found.filter("kind = 'voyage'").join(days, "message_id").select(
+        F.col("value").alias("voyage_id"), F.lit("message").alias("event"), F.col("message_id").alias("ref"), "event_date"))
+    rows = reduce(DataFrame.unionByName, parts).filter(F.col("event_date").isNotNull()).distinct()
+    known = rows.join(tables["voyages"].select("voyage_id").distinct(), "voyage_id", "left_semi")
+    order = Window.partitionBy("voyage_id").orderBy("event_date", "event", "ref")
+    return known.withColumn("event_no", F.row_number().over(order))

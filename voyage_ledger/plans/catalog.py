@@ -471,6 +471,13 @@ def broker_mentions(spark, source_dir):
     return mentions.broker_mentions(read_broker_messages(spark, source_dir), wb.stage_voyages, wb.stage_vessels)
 
 
+def voyage_file(spark, source_dir):
+    wb = _wb(spark, source_dir)
+    records = {"voyages": wb.stage_voyages, "invoices": wb.stage_invoices, "laytime": wb.stage_laytime,
+               "stems": wb.stage_bunker_stems, "port_costs": wb.stage_port_costs}
+    return mentions.voyage_file(records, read_broker_messages(spark, source_dir), broker_mentions(spark, source_dir))
+
+
 def monthly_accruals(spark, source_dir):
     return accruals.monthly_accruals(_wb(spark, source_dir).voyage_legs)
 
@@ -535,6 +542,12 @@ def voyage_reports(spark, source_dir):
     return jobs.voyage_reports(spark, source_dir, _job_dir(spark, "reports", source_dir))
 
 
+def mart_changes(spark, source_dir):
+    from voyage_ledger.plans import restatement
+
+    return restatement.mart_changes(spark, _wb(spark, source_dir), _job_dir(spark, "restatement", source_dir))
+
+
 # -- streaming -----------------------------------------------------------------
 
 def broker_feed_stream(spark, source_dir):

@@ -7,11 +7,13 @@ exactly the steps it needs and Catalyst optimises it as one query.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from voyage_ledger import config
 from voyage_ledger.operators import cleaning, dimensions, facts, linkage, staging
 from voyage_ledger.operators.joins import broadcast_if_small
 from voyage_ledger.session import ensure_checkpoint_dir
@@ -31,10 +33,12 @@ class Workbench:
     """
 
     def __init__(self, spark: SparkSession, source_dir: str | None = None, fmt: str = "parquet",
-                 raw: RawTables | None = None, keep: str = "checkpoint"):
+                 raw: RawTables | None = None, keep: str = "checkpoint",
+                 rates: Mapping[str, str] = config.FX_RATES_TO_USD):
         self.spark = spark
         self.raw = raw or RawTables(spark, source_dir, fmt)
         self.keep = keep
+        self.rates = rates
         self._kept: list[DataFrame] = []
         if keep == "checkpoint":
             ensure_checkpoint_dir(spark)
@@ -101,11 +105,11 @@ class Workbench:
     # -- cleaning and linkage ------------------------------------------------
     @cached_property
     def usd_port_lines(self) -> DataFrame:
-        return cleaning.usd_port_lines(self.stage_port_costs)
+        return cleaning.usd_port_lines(self.stage_port_costs, self.rates)
 
     @cached_property
     def convert_to_usd(self) -> DataFrame:
-        return cleaning.convert_to_usd(self.stage_port_costs)
+        return cleaning.convert_to_usd(self.stage_port_costs, self.rates)
 
     @cached_property
     def latest_claim(self) -> DataFrame:
