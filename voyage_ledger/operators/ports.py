@@ -17,11 +17,13 @@ def port_stays(staged_laytime: DataFrame, staged_voyages: DataFrame) -> DataFram
     discharge port.  Statements that lack a voyage, a port or a time, and stays
     that don't end after they begin, are left out."""
     left = F.col("commencement") + F.make_dt_interval(secs=F.round(F.col("used_hours") * 3600))
-    at_load = F.to_date("nor_tendered") == F.col("actual_load_date")
-    stays = staged_laytime.select("voyage_id", F.col("nor_tendered"), left.alias("left")).join(
-        staged_voyages.select("voyage_id", F.col("imo_number"), "actual_load_date", "load_port", "discharge_port"), "voyage_id")
+    # As a generated row, so that each use of a time doesn't parse its text again.
+    times = F.inline(F.array(F.struct(F.col("nor_tendered").alias("arrived"), left.alias("left"))))
+    stays = staged_laytime.select("voyage_id", times).join(staged_voyages.select(
+        "voyage_id", "imo_number", "actual_load_date", "load_port", "discharge_port"), "voyage_id")
+    at_load = F.to_date("arrived") == F.col("actual_load_date")
     return stays.select(strip(F.when(at_load, F.col("load_port")).otherwise(F.col("discharge_port"))).alias("port"),
-                        "imo_number", F.col("nor_tendered").alias("arrived"), "left").filter(
+                        "imo_number", "arrived", "left").filter(
         (F.col("left") > F.col("arrived")) & ~F.col("port").isin("", config.STS))
 
 
