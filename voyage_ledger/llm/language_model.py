@@ -298,14 +298,14 @@ def text_probabilities(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
 
     buckets = 1 + totals.tokens // BUCKET_TOKENS
     having: Counter[int] = Counter()
-    passes = [f"{folder}/shares/{turn}" for turn in range(min(PASSES, buckets))]
+    passes = [f"{folder}/shares/turn={turn}" for turn in range(min(PASSES, buckets))]
     for turn, path in enumerate(passes):
         texts.mapInArrow(_deal_pairs(totals, buckets, turn), _PAIRS).groupBy("bucket").applyInArrow(
             _weigh_pairs(totals), _SHARES).write.partitionBy("kind").parquet(path)
         counted = spark.read.schema(_SHARES).parquet(path).filter("kind = 'having'").groupBy("key").agg(F.sum("n").alias("n"))
         having.update({r["key"]: r["n"] for r in counted.collect()})
         free_unused(spark)
-    shares = spark.read.schema(_SHARES).parquet(*passes)
+    shares = spark.read.schema(_SHARES).parquet(f"{folder}/shares")
     keeps = good_turing(having)
 
     freed = sum((F.col(name) * float(r * (1 - keeps[r])) for r, name in enumerate(_SMALL, start=1)), F.lit(0.0))
