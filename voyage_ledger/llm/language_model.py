@@ -31,8 +31,8 @@ from voyage_ledger.llm.words import find_words, mix, ragged, slices
 from voyage_ledger.session import free_unused, work_dir
 
 #: Tokens in a bucket, and those that are counted at a time.
-BUCKET_TOKENS = 2_000_000
-COUNTED_TOKENS = 1_200_000
+BUCKET_TOKENS = 1_000_000
+COUNTED_TOKENS = 800_000
 #: Passes over the texts.  Each deals its share of the buckets, so more of them
 #: take less disk at a time and read the texts more often.
 PASSES = 2
