@@ -15,6 +15,7 @@ from voyage_ledger import config
 from voyage_ledger.operators import (
     accruals,
     analytics,
+    assignment,
     cleaning,
     dropped,
     facts,
@@ -22,6 +23,7 @@ from voyage_ledger.operators import (
     mentions,
     names,
     ports,
+    profile,
     purchases,
     quality,
     reports,
@@ -508,6 +510,16 @@ def misspelt_names(spark, source_dir):
     }))
 
 
+def assign_positions(spark, source_dir):
+    return assignment.assign_positions(score_candidates(spark, source_dir), _wb(spark, source_dir).stage_open_positions)
+
+
+def profile_inputs(spark, source_dir):
+    raw = _wb(spark, source_dir).raw
+    return profile.profile_inputs({name: raw[name] for name in (
+        "voyages", "freight_invoices", "laytime_statements", "port_costs", "bunker_stems", "vessels", "flat_rates")})
+
+
 # -- jobs ----------------------------------------------------------------------
 
 def _job_dir(spark: SparkSession, job: str, source_dir: str) -> str:
@@ -586,6 +598,14 @@ def live_voyage_results(spark, source_dir):
              "net_voyage_result_usd", "tce_usd")
 
 
+def broker_conversations(spark, source_dir):
+    from voyage_ledger.streaming.common import table_source
+    from voyage_ledger.streaming.conversations import broker_conversations as run
+
+    path, glob = table_source(source_dir, "broker_feed")
+    return run(spark, path, _job_dir(spark, "conversations", source_dir), glob=glob)
+
+
 # -- models --------------------------------------------------------------------
 
 def dispute_risk_model(spark, source_dir):

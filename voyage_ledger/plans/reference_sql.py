@@ -818,6 +818,22 @@ FACT_WARNINGS_SQL = _q(
     "UNION ALL SELECT 'unknown_vessel', e.voyage_id FROM enr e WHERE e.imo_number NOT IN "
     "(SELECT imo_number FROM dv WHERE imo_number IS NOT NULL) OR e.imo_number IS NULL")
 
+#: The tables whose text columns are profiled, each with its column of numbers.
+_PROFILED = {"voyages": "row_no", "freight_invoices": None, "laytime_statements": None, "port_costs": None,
+             "bunker_stems": None, "vessels": "row_no", "flat_rates": None}
+PROFILE_INPUTS_SQL = "WITH cells AS (" + " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, column_name, v FROM (SELECT *{f' EXCLUDE ({other})' if other else ''} FROM {table}) "
+    "UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))"
+    for table, other in _PROFILED.items()) + f""")
+SELECT table_name, column_name, count(*) AS rows, count(*) FILTER (v IS NULL) AS nulls,
+       count(*) FILTER (v IS NOT NULL AND {_miss('v')}) AS missing,
+       count(*) FILTER (NOT {_miss('v')} AND v <> {_t('v')}) AS padded,
+       count(*) FILTER ({_num('v')} IS NOT NULL) AS numbers,
+       count(*) FILTER (NOT {_miss('v')} AND {_date('v')} IS NOT NULL) AS dates,
+       count(DISTINCT {_t('v')}) FILTER (NOT {_miss('v')}) AS distinct_values
+FROM cells GROUP BY ALL
+"""
+
 QUERY_SQL = {
     "stage_voyages": STAGE_VOYAGES_SQL,
     "stage_vessels": STAGE_VESSELS_SQL,
@@ -899,4 +915,5 @@ QUERY_SQL = {
     "voyage_reports": VOYAGE_REPORTS_SQL,
     "filter_options": FILTER_OPTIONS_SQL,
     "fact_warnings": FACT_WARNINGS_SQL,
+    "profile_inputs": PROFILE_INPUTS_SQL,
 }
