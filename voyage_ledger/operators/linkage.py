@@ -259,29 +259,18 @@ def best_match(attached_positions: DataFrame, staged_voyages: DataFrame,
                 "voyages")
     )
     hits = exact_hits.unionByName(band_hits)
-    best = hits.groupBy("workbook", "row_no").agg(
-        F.max(F.struct(
-            F.col("score"),
-            (-F.col("first.voyage_row_no")).alias("neg_row_no"),
-            F.col("first.voyage_id").alias("voyage_id"),
-        )).alias("b")
-    )
     # A voyage reaching the top score satisfies exactly one subset of that
     # score (any more agreement would score higher), so the voyages at the
     # top are the sum of the per-subset counts at that score.
-    at_top = (
-        hits.join(best, ["workbook", "row_no"]).filter(F.col("score") == F.col("b.score"))
-        .groupBy("workbook", "row_no").agg(F.sum("voyages").alias("top_voyages"))
-    )
-    return (
-        pos.select("workbook", "row_no").join(best, ["workbook", "row_no"], "left")
-        .join(at_top, ["workbook", "row_no"], "left")
-        .select(
-            "workbook", "row_no",
-            F.col("b.score").cast("int").alias("top_score"),
-            F.col("b.voyage_id").alias("best_voyage_id"),
-            F.coalesce(F.col("top_voyages") > 1, F.lit(False)).alias("ambiguous"),
-        )
+    at_score = hits.groupBy("workbook", "row_no", "score").agg(
+        F.min("first").alias("first"), F.sum("voyages").alias("voyages"))
+    best = at_score.groupBy("workbook", "row_no").agg(
+        F.max_by(F.struct("score", "first", "voyages"), "score").alias("b"))
+    return pos.select("workbook", "row_no").join(best, ["workbook", "row_no"], "left").select(
+        "workbook", "row_no",
+        F.col("b.score").cast("int").alias("top_score"),
+        F.col("b.first.voyage_id").alias("best_voyage_id"),
+        F.coalesce(F.col("b.voyages") > 1, F.lit(False)).alias("ambiguous"),
     )
 
 
