@@ -5,11 +5,13 @@ import os
 import tempfile
 import zipfile
 
+from pyspark.sql import functions as F
+
 from voyage_ledger import config
 from voyage_ledger.operators.staging import stage_open_positions
 from voyage_ledger.sources import broker
 from voyage_ledger.sources.exports import read_export_csv, write_export_csv
-from voyage_ledger.sources.tables import RAW_SCHEMAS
+from voyage_ledger.sources.tables import RAW_SCHEMAS, read_raw_table
 from voyage_ledger.sources.workbook import read_workbook_cells
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -97,3 +99,21 @@ def test_feed_line_must_be_one_object(spark):
     got = {r.line_no: (r.message_id, r.received_at, r.body) for r in broker.read_broker_messages(feed).collect()}
     assert got == {0: ("m", "r", "5"), 5: ("b", None, "]}")}
     assert {r.line_no for r in broker.quarantined_broker_lines(feed).collect()} == {1, 2, 3, 4, 6}
+
+
+def test_landed_tables_are_not_sent_whole_to_every_task(spark):
+    """However small its files look, a landed table is shuffled for a join, also
+    once it is reduced; a dimension marked for broadcast still moves no facts."""
+    folder = tempfile.mkdtemp(prefix="landing-test-")
+    for name in ("voyages", "freight_invoices"):
+        spark.createDataFrame([], RAW_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    voyages = read_raw_table(spark, folder, "voyages")
+    invoices = read_raw_table(spark, folder, "freight_invoices").groupBy("voyage_id").count()
+    positions = spark.range(10).select(F.col("id").cast("string").alias("voyage_id"))
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    for joined in (positions.join(voyages, "voyage_id"), positions.join(invoices, "voyage_id", "left")):
+        assert "SortMergeJoin" in plan(joined) and "Broadcast" not in plan(joined)
+    assert "BroadcastHashJoin" in plan(voyages.join(F.broadcast(positions), "voyage_id"))
