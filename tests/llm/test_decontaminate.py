@@ -84,3 +84,11 @@ def test_thousands_of_texts_with_one_opening(spark):
     began = time.monotonic()
     got = find_contamination(docs, items).select("n_hit", F.size("items")).distinct().collect()
     assert [tuple(r) for r in got] == [(30, 3000)] and time.monotonic() - began < 60
+
+
+def test_texts_are_sent_to_python_tasks_once(spark):
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    items = spark.createDataFrame([("x", "a b c")], "item_id string, text string")
+    found = find_contamination(docs, items)
+    assert "_text" not in found._jdf.queryExecution().analyzed().toString()
+    assert [r.n_hit for r in found.collect()] == [3]

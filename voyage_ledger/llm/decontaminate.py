@@ -144,7 +144,7 @@ def look_up(text: np.ndarray, order: np.ndarray, passages: Passages) -> tuple[np
     return join(windows), join(places), longest
 
 
-def _search(passages: Passages):
+def _search(passages: Passages, text_col: str):
     """Adds, or adds to, the columns _n_words, _hit_words, _items and _longest."""
     least = int(passages.lengths.min()) if len(passages.lengths) else 0
     gaps = np.flatnonzero(np.concatenate(([True], passages.text == 0, [True])))
@@ -154,7 +154,7 @@ def _search(passages: Passages):
         for batch in batches:
             n = batch.num_rows
             counts, starts, docs, kept_words, total = np.zeros(n, np.int64), [], [], [], 0
-            for piece in slices(batch["_text"]):
+            for piece in slices(batch[text_col]):
                 words = find_words(piece, LETTERS_AND_DIGITS)
                 own = np.diff(words.first)
                 counts[piece.first : piece.first + len(own)] = own
@@ -216,14 +216,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
         F.col("text").isNotNull())
     size = asked.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = 1 + size // BLOCK_BYTES
-    out = base.withColumns({
-        "_text": F.col(text_col), "_n_words": F.lit(0).cast("long"), "_hit_words": F.array().cast("array<long>"),
+    # A text that is among the columns is not sent to the Python tasks twice.
+    sent = text_col if base.columns.count(text_col) == 1 else "_text"
+    out = base.withColumns(({} if sent == text_col else {sent: F.col(text_col)}) | {
+        "_n_words": F.lit(0).cast("long"), "_hit_words": F.array().cast("array<long>"),
         "_items": F.array().cast("array<string>"), "_longest": F.lit(0).cast("long")})
     schema = with_fields(out.schema, _n_words=T.LongType(), _hit_words=T.ArrayType(T.LongType()),
                          _items=T.ArrayType(T.StringType()), _longest=T.LongType())
     for k in range(blocks):
         block = asked.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).collect()
-        out = out.mapInArrow(_search(read_passages([(r.item, r.text) for r in block], window)), schema)
+        out = out.mapInArrow(_search(read_passages([(r.item, r.text) for r in block], window), sent), schema)
     hits = F.size("_hit_words").cast("long")
     return out.select(
         *[F.col(c) for c in base.columns], F.col("_n_words").alias("n_words"), hits.alias("n_hit"),
