@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from voyage_ledger import config
 from voyage_ledger.operators.staging import stage_open_positions
+from voyage_ledger.plans.workbench import Workbench
 from voyage_ledger.sources import broker
 from voyage_ledger.sources.exports import read_export_csv, write_export_csv
 from voyage_ledger.sources.tables import RAW_SCHEMAS, read_raw_table
@@ -117,3 +118,21 @@ def test_landed_tables_are_not_sent_whole_to_every_task(spark):
     for joined in (positions.join(voyages, "voyage_id"), positions.join(invoices, "voyage_id", "left")):
         assert "SortMergeJoin" in plan(joined) and "Broadcast" not in plan(joined)
     assert "BroadcastHashJoin" in plan(voyages.join(F.broadcast(positions), "voyage_id"))
+
+
+def test_stored_tables_are_not_sent_whole_to_every_task(spark):
+    """What is computed from landed tables and kept grows with them, so a join
+    shuffles it as well; a small dimension is still broadcast."""
+    folder = tempfile.mkdtemp(prefix="landing-test-")
+    for name in ("tracker_rows", "vessels"):
+        spark.createDataFrame([], RAW_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    wb = Workbench(spark, folder)
+    keys = spark.range(10).select(*[F.col("id").cast("string").alias(c) for c in ("voy_ref", "imo_number")])
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    for kept in (wb.latest_claim, wb.stage_open_positions, wb.attach_imo.drop("imo_number")):
+        joined = plan(keys.join(kept, "voy_ref", "left"))
+        assert "SortMergeJoin" in joined and "Broadcast" not in joined
+    assert "BroadcastHashJoin" in plan(keys.join(wb.dim_vessel, "imo_number"))
