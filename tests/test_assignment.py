@@ -3,7 +3,11 @@
 import random
 from functools import lru_cache
 
+from pyspark.sql import functions as F
+
+from voyage_ledger.operators import assignment
 from voyage_ledger.operators.assignment import assign_positions, best_assignment
+from voyage_ledger.session import ensure_checkpoint_dir
 
 SCHEMA = "workbook string, row_no long, voyage_id string, score int"
 
@@ -57,3 +61,12 @@ def test_named_voyages_are_taken(spark):
     named = spark.createDataFrame([("A",), (None,)], "voy_ref string")
     assert [tuple(r) for r in assign_positions(pairs, named).collect()] == [("w", 1, "B", 90)]
     assert assign_positions(pairs.limit(0), named).count() == 0
+
+
+def test_numbered_keys_are_not_sent_whole_to_every_task(spark):
+    """There may be as many keys as pairs, so a join shuffles them."""
+    ensure_checkpoint_dir(spark)
+    pairs = spark.range(10).select(F.col("id").alias("position"))
+    joined = pairs.join(assignment._numbered(pairs, ["position"], "_l", 0), "position")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

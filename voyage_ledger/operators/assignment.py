@@ -27,9 +27,10 @@ _FINER = 6
 
 
 def _numbered(pairs: DataFrame, keys: list[str], name: str, odd: int) -> DataFrame:
-    """The different keys, each with a number; odd ones for one side."""
+    """The different keys, each with a number; odd ones for one side.  There may
+    be as many as pairs, so a join shuffles them."""
     return pairs.select(*keys).distinct().withColumn(
-        name, F.monotonically_increasing_id() * 2 + odd).checkpoint(eager=True)
+        name, F.monotonically_increasing_id() * 2 + odd).checkpoint(eager=True).hint("merge")
 
 
 def _round(options: DataFrame, market: DataFrame, least: int) -> DataFrame:
@@ -129,10 +130,10 @@ def best_assignment(pairs: DataFrame, left: list[str], right: list[str], score:
     ensure_checkpoint_dir(pairs.sparkSession)
     pairs = pairs.filter(F.col(score) > 0).checkpoint(eager=True)
     lefts, rights = _numbered(pairs, left, "_l", 0), _numbered(pairs, right, "_r", 1)
-    edges = pairs.join(lefts, left).join(rights, right).withColumn("_score", F.col(score)).checkpoint(eager=True)
+    edges = pairs.join(lefts, left).join(rights, right).withColumn("_score", F.col(score)).checkpoint(eager=True).hint("merge")
     groups = component_labels(edges, "_l", "_r").select(F.col("node").alias("_l"), F.col("component").alias("_group"))
     links = edges.select("_l", "_r", "_score").join(groups, "_l")
-    sizes = links.groupBy("_group").agg(F.count(F.lit(1)).alias("_pairs"))
+    sizes = links.groupBy("_group").agg(F.count(F.lit(1)).alias("_pairs")).hint("merge")
     links = links.join(sizes, "_group").checkpoint(eager=True)
     small = links.filter(F.col("_pairs") <= group_pairs)
     chosen = small.groupBy("_group").applyInPandas(_decide, "_l long, _r long")
