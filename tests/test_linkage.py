@@ -1,10 +1,13 @@
 """Linkage rules on small invented trackers and exports."""
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from voyage_ledger.operators import linkage
 from voyage_ledger.plans.workbench import Workbench
 from voyage_ledger.sources import broker, sheets
+from voyage_ledger.sources.tables import RAW_SCHEMAS
 
 from conftest import raw_tables
 
@@ -133,3 +136,15 @@ def test_broker_lines(spark):
     assert msgs[0].body == "line\nbreak é" and msgs[1].subject is None
     bad = {r.line_no: r.reason for r in broker.quarantined_broker_lines(feed).collect()}
     assert set(bad) == {4, 5, 6} and bad[4].startswith("missing key")
+
+
+def test_linking_sends_no_table_whole_to_every_task(spark):
+    """Positions, voyages and invoices all grow, so every join on the way from
+    the tracker to the estimates shuffles both sides."""
+    folder = tempfile.mkdtemp(prefix="landing-test-")
+    for name in ("tracker_rows", "vessels", "voyages", "freight_invoices"):
+        spark.createDataFrame([], RAW_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    wb = Workbench(spark, folder, keep="none")
+    for linked in (linkage.score_candidates(wb.attach_imo, wb.stage_voyages), wb.link_positions, wb.estimated_tce):
+        plan = linked._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
