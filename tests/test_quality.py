@@ -44,6 +44,14 @@ def test_constraints_count_every_duplicate_row(spark):
                    ("unique", "cargo_grade"): (2, False)}
 
 
+def test_constraints_read_each_key_column_once(spark):
+    """Both rules of a column are read off one count of its values."""
+    rules = [("dim_cargo", "primary_key", "id"), ("dim_cargo", "not_null", "id")]
+    checked = quality.check_constraints({"dim_cargo": spark.range(3)}, rules)
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    assert {(r.rule, r.violations) for r in checked.collect()} == {("primary_key", 0), ("not_null", 0)}
+
+
 def test_budget_and_leg_shape(spark):
     pos = spark.createDataFrame([("V1",), (None,), (None,)], "voy_ref string")
     r = quality.check_missing_budget(pos, max_missing=1).first()
